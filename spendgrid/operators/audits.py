@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendgrid.functions.columns import month_start, utc_date
 from spendgrid.functions.rules import RuleBook
-from spendgrid.labels import IN_GROUP
+from spendgrid.labels import IN_GROUP, OUT_GROUP
 from spendgrid.operators.conform import FEED
 from spendgrid.operators.merchants import label_invoices
 from spendgrid.operators.overrides import flag_listed, newest_batch_keys, same_batch_keys
@@ -94,13 +94,13 @@ def _rule_affiliation(invoices: DataFrame, book: RuleBook, dimension: DataFrame)
 
 
 def override_hits(invoices: DataFrame, lines: DataFrame, book: RuleBook, dimension: DataFrame,
-                  in_group: str = IN_GROUP) -> DataFrame:
+                  out_group: str = OUT_GROUP) -> DataFrame:
     """Invoice volume switched from outside to in-group by same-batch listings, per merchant."""
     labelled = _rule_affiliation(invoices, book, dimension)
     flagged = flag_listed(labelled, same_batch_keys(lines),
                           {"invoice_number": "invoice_number", "_ingest_dt": "_ingest_dt"})
     return (
-        flagged.where(F.col("_listed") & (F.col("affiliation_type") != in_group))
+        flagged.where(F.col("_listed") & (F.col("affiliation_type") == out_group))
         .groupBy("merchant_name")
         .agg(F.count(F.lit(1)).cast("long").alias("overridden_rows"),
              F.sum(F.col("amount").cast("long")).alias("overridden_amount"))

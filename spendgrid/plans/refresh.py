@@ -67,3 +67,15 @@ def export_months(spark: SparkSession, fact: DataFrame, target: str) -> DataFram
 def export_fact_by_month(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Export the stored fact as month-partitioned folders for downstream readers."""
     return export_months(spark, Sources(spark, source_dir).fact, target or work_dir(spark, "export"))
+
+
+def _mart_counts_sql() -> str:
+    from spendgrid.plans import expected_sql
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS mart, count(*) AS row_count FROM (\n{expected_sql(name)})"
+        for name in marts.MART_TABLES)
+
+
+# Row count of each table a refresh writes, in DuckDB SQL over the source tables.
+REFRESH_MARTS_COUNTS_SQL = _mart_counts_sql()
