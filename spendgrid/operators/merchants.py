@@ -113,30 +113,29 @@ def rule_overlap_report(invoices: DataFrame, book: RuleBook) -> DataFrame:
 def rule_hit_counts(invoices: DataFrame, rules: DataFrame, book: RuleBook) -> DataFrame:
     """Per rule: rows it matches, rows it wins and distinct places it wins.
 
-    Works on distinct place names with their row counts, so the explode is bounded by
-    (distinct names x rules) rather than by invoice rows.
+    Works on distinct place names with their row counts; one ``posexplode`` of each name's
+    matches (position 0 is the winner) feeds a single aggregation, so the explode is bounded
+    by (distinct names x rules) rather than by invoice rows.
     """
-    places = _place_matches(invoices, book).where(F.size("matches") > 0)
-    matching = (
-        places.select(F.explode(F.col("matches.priority")).alias("priority"), "row_count")
-        .groupBy("priority").agg(F.sum("row_count").alias("matching_rows"))
-    )
-    winning = (
-        places.select(F.col("matches")[0]["priority"].alias("priority"), "row_count")
-        .groupBy("priority")
-        .agg(F.sum("row_count").alias("winning_rows"), F.count(F.lit(1)).alias("winning_places"))
+    hits = (
+        _place_matches(invoices, book)
+        .select("row_count", F.posexplode("matches").alias("pos", "hit"))
+        .groupBy(F.col("hit.priority").alias("priority"))
+        .agg(
+            F.sum("row_count").alias("matching_rows"),
+            F.sum(F.when(F.col("pos") == 0, F.col("row_count")).otherwise(0)).alias("winning_rows"),
+            F.count_if(F.col("pos") == 0).alias("winning_places"),
+        )
     )
     return (
         rules.select("priority", "pattern", "name")
-        .join(matching, "priority", "left")
-        .join(winning, "priority", "left")
+        .join(hits, "priority", "left")
         .select(
             F.col("priority").cast("int").alias("priority"),
             "pattern",
             "name",
-            F.coalesce("matching_rows", F.lit(0)).cast("long").alias("matching_rows"),
-            F.coalesce("winning_rows", F.lit(0)).cast("long").alias("winning_rows"),
-            F.coalesce("winning_places", F.lit(0)).cast("long").alias("winning_places"),
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+              for c in ("matching_rows", "winning_rows", "winning_places")],
         )
     )
 

@@ -30,39 +30,45 @@ def kth_smallest(values: DataFrame, column: str, ranks: list[int],
     """Exact k-th smallest non-null values (1-based ranks) of one column.
 
     Rows are first counted per distinct value. Approximate quantiles of the distinct values
-    give bucket boundaries, per-bucket totals locate each rank's bucket, and a window over
-    that bucket alone resolves the exact value. Only the boundaries and bucket totals,
-    bounded by ``buckets``, reach the driver; no task sees more than one bucket.
+    give bucket boundaries, per-bucket totals locate each rank's bucket, and one window over
+    only those buckets resolves the exact values. Only the boundaries and bucket totals,
+    bounded by ``buckets``, reach the driver; no task sees more than one bucket's values.
     """
     from pyspark.ml.feature import Bucketizer
 
     hist = (values.where(F.col(column).isNotNull())
             .groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-            .withColumn("_v", F.col(column).cast("double")))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(hist.approxQuantile("_v", probs, 1.0 / (4 * buckets))))
-    splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
-    if len(splits) < 3:
-        splits = [-math.inf, 0.0, math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(hist)
-    bucketed = bucketed.withColumn("_b", F.col("_b").cast("int"))
-    totals = sorted((r["_b"], r["n"]) for r in
-                    bucketed.groupBy("_b").agg(F.sum("_n").alias("n")).collect())
-    out: dict[int, object] = {}
-    for k in ranks:
-        seen = 0
-        for b, n in totals:
-            if seen + n >= k:
-                residual = k - seen
-                w = Window.partitionBy("_b").orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
-                row = (bucketed.where(F.col("_b") == b)
-                       .withColumn("_cum", F.sum("_n").over(w))
-                       .where(F.col("_cum") >= residual)
-                       .agg(F.min(column).alias("v")).collect()[0])
-                out[k] = row["v"]
-                break
-            seen += n
-    return out
+            .withColumn("_v", F.col(column).cast("double"))
+            .persist())
+    try:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = sorted(set(hist.approxQuantile("_v", probs, 1.0 / (4 * buckets))))
+        splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
+        if len(splits) < 3:
+            splits = [-math.inf, 0.0, math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(hist) \
+            .withColumn("_b", F.col("_b").cast("int"))
+        totals = sorted((r["_b"], r["n"]) for r in
+                        bucketed.groupBy("_b").agg(F.sum("_n").alias("n")).collect())
+        targets: dict[int, tuple[int, int]] = {}
+        for k in ranks:
+            seen = 0
+            for b, n in totals:
+                if seen + n >= k:
+                    targets[k] = (b, k - seen)
+                    break
+                seen += n
+        if not targets:
+            return {}
+        needed = sorted({b for b, _ in targets.values()})
+        w = Window.partitionBy("_b").orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
+        cum = bucketed.where(F.col("_b").isin(*needed)).withColumn("_cum", F.sum("_n").over(w))
+        row = cum.agg(*[
+            F.min(F.when((F.col("_b") == b) & (F.col("_cum") >= r), F.col(column))).alias(f"k{k}")
+            for k, (b, r) in targets.items()]).first()
+        return {k: row[f"k{k}"] for k in targets}
+    finally:
+        hist.unpersist()
 
 
 def quintile_scores(members: DataFrame) -> DataFrame:

@@ -57,6 +57,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def _partition_months(files: list[str]) -> list[dt.date | None]:
+    """Months of the ``transaction_month=`` folders holding the given files (no Spark job)."""
+    months: set[dt.date | None] = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith(f"{MONTH}="):
+                value = part.split("=", 1)[1]
+                months.add(None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value))
+    return sorted(months, key=lambda m: (m is None, m or dt.date.min))
+
+
 class FactStore:
     """Month-partitioned current-state fact at ``path``."""
 
@@ -98,8 +109,7 @@ class FactStore:
         incoming_path = f"{self.path}/_incoming/{run}"
         _with_month(rows).write.mode("overwrite").partitionBy(MONTH).parquet(incoming_path)
         incoming = self.spark.read.schema(FACT_WITH_MONTH).parquet(incoming_path)
-        months = [r[MONTH] for r in incoming.select(MONTH).distinct()
-                  .limit(MAX_TOUCHED_MONTHS + 1).collect()]
+        months = _partition_months(incoming.inputFiles())
         if len(months) > MAX_TOUCHED_MONTHS:
             raise ValueError("batch touches more months than MAX_TOUCHED_MONTHS")
         if months:

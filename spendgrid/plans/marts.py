@@ -10,8 +10,7 @@ full refresh would write.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,9 +26,9 @@ from spendgrid.operators.rfm import (
     member_merchant_rfm,
     stamp,
 )
-from spendgrid.operators.sales import sales_summary
-from spendgrid.operators.stats import metric_stats, monthly_date_range
-from spendgrid.plans.fact_store import _exists, _month_filter
+from spendgrid.operators.sales import add_averages, member_count, sales_summary
+from spendgrid.operators.stats import MEDIAN_ACCURACY, metric_stats, monthly_date_range, truncated_mean
+from spendgrid.plans.fact_store import _exists, _month_filter, _remove_own_dir
 from spendgrid.sources.schemas import FACT_COLUMNS
 
 METRIC_TYPES = {"recency": T.IntegerType(), "frequency": T.LongType(), "monetary": T.LongType()}
@@ -60,22 +59,6 @@ def grain_stats(member_figures: DataFrame, grain: str, metric: str, run_ts,
                               keyed_by_member=True, exact_median=exact_median), run_ts)
 
 
-def mart_builders(as_of, run_ts) -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
-    """How each table is computed from the fact and the stored member tables."""
-    builders: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
-        "member_merchant_rfm": lambda t: member_merchant_rfm(t["fact"], as_of, run_ts),
-        "member_affiliation_rfm": lambda t: member_affiliation_rfm(t["member_merchant_rfm"], run_ts),
-        "merchant_sales": lambda t: merchant_sales(t["member_merchant_rfm"], run_ts),
-        "affiliation_sales": lambda t: affiliation_sales(t["member_affiliation_rfm"], run_ts),
-        "monthly_date_range": lambda t: monthly_date_range(t["fact"]),
-    }
-    for grain, source in (("merchant", "member_merchant_rfm"), ("affiliation", "member_affiliation_rfm")):
-        for metric in METRIC_TYPES:
-            builders[f"{grain}_{metric}_stats"] = (
-                lambda t, g=grain, m=metric, s=source: grain_stats(t[s], g, m, run_ts))
-    return builders
-
-
 @dataclass
 class MartStore:
     spark: SparkSession
@@ -98,19 +81,68 @@ class MartStore:
         return int(obs.get["n"])
 
 
+def grain_summary(member_figures: DataFrame, grain_cols: list[str]) -> DataFrame:
+    """Sales measures and the statistics of all three metrics per group, in one aggregation.
+
+    The sales mart and the three statistics marts of a grain share their groups, so one pass
+    over the member figures feeds all four (member figures hold one row per member and group).
+    """
+    aggs = [
+        member_count(True).cast("long").alias("unique_member_count"),
+        F.sum("frequency").cast("long").alias("total_transaction_count"),
+        F.sum("monetary").cast("long").alias("total_transaction_amount"),
+    ]
+    for metric, typ in METRIC_TYPES.items():
+        aggs += [
+            truncated_mean(metric).cast(typ).alias(f"avg_{metric}"),
+            F.min(metric).cast(typ).alias(f"min_{metric}"),
+            F.max(metric).cast(typ).alias(f"max_{metric}"),
+            F.percentile_approx(metric, 0.5, MEDIAN_ACCURACY).cast(typ).alias(f"median_{metric}"),
+        ]
+    return member_figures.groupBy(*grain_cols).agg(*aggs)
+
+
+def _grain_tables(wide: DataFrame, grain: str, grain_cols: list[str], run_ts) -> dict[str, DataFrame]:
+    sales_cols = ["unique_member_count", "total_transaction_count", "total_transaction_amount"]
+    out = {f"{grain}_sales": stamp(add_averages(wide.select(*grain_cols, *sales_cols)), run_ts)}
+    for metric in METRIC_TYPES:
+        out[f"{grain}_{metric}_stats"] = stamp(wide.select(
+            *grain_cols, "unique_member_count",
+            *[f"{s}_{metric}" for s in ("avg", "min", "max", "median")]), run_ts)
+    return out
+
+
 def _refresh(spark: SparkSession, fact: DataFrame, store: MartStore, as_of, run_ts,
-             months: list | None) -> None:
-    """Compute and write all tables; ``months`` restricts the work to those months."""
+             months: list | None) -> dict[str, int]:
+    """Compute and write all tables; ``months`` restricts the work to those months.
+
+    Returns the rows written per table.
+    """
     source = fact.select(*FACT_COLUMNS)
     if months is not None:
         source = source.where(_fact_month_filter(months))
-    tables: dict[str, DataFrame] = {"fact": source}
-    builders = mart_builders(as_of, run_ts)
-    for name in MART_TABLES:
-        store.write(name, builders[name](tables), dynamic=months is not None)
-        if name in MEMBER_TABLES:
-            stored = store.read(name)
-            tables[name] = stored if months is None else stored.where(_month_filter(months))
+    dynamic = months is not None
+    written: dict[str, int] = {}
+
+    def stored(name: str) -> DataFrame:
+        df = store.read(name)
+        return df if months is None else df.where(_month_filter(months))
+
+    written["member_merchant_rfm"] = store.write(
+        "member_merchant_rfm", member_merchant_rfm(source, as_of, run_ts), dynamic)
+    mm = stored("member_merchant_rfm")
+    written["member_affiliation_rfm"] = store.write(
+        "member_affiliation_rfm", member_affiliation_rfm(mm, run_ts), dynamic)
+    ma = stored("member_affiliation_rfm")
+    for grain, figures, cols in (("merchant", mm, MERCHANT_GRAIN), ("affiliation", ma, AFFILIATION_GRAIN)):
+        wide_path = store.path(f"_wide_{grain}_{uuid.uuid4().hex}")
+        grain_summary(figures, cols).write.mode("overwrite").parquet(wide_path)
+        wide = spark.read.parquet(wide_path)
+        for name, df in _grain_tables(wide, grain, cols, run_ts).items():
+            written[name] = store.write(name, df, dynamic)
+        _remove_own_dir(spark, wide_path)
+    written["monthly_date_range"] = store.write("monthly_date_range", monthly_date_range(source), dynamic)
+    return written
 
 
 def _fact_month_filter(months: list):
@@ -125,9 +157,9 @@ def _fact_month_filter(months: list):
 def refresh_marts(spark: SparkSession, fact: DataFrame, root: str, as_of, run_ts) -> DataFrame:
     """Full refresh of the eleven tables under ``root``; returns (mart, row_count)."""
     store = MartStore(spark, root)
-    _refresh(spark, fact, store, as_of, run_ts, None)
+    written = _refresh(spark, fact, store, as_of, run_ts, None)
     _write_state(spark, root, fact_fingerprint(fact), as_of, run_ts)
-    return table_counts(spark, store)
+    return spark.createDataFrame([(n, written[n]) for n in MART_TABLES], "mart string, row_count bigint")
 
 
 def table_counts(spark: SparkSession, store: MartStore) -> DataFrame:

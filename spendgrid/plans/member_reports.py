@@ -98,25 +98,33 @@ def monthly_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_stats_exact_median(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """All six statistics marts with exact lower medians, in one long table."""
+    """All six statistics marts with exact lower medians, in one long table.
+
+    One aggregation per grain computes the statistics of all three metrics; the result is
+    unpivoted to one row per metric.
+    """
     mm = _member_merchant(spark, source_dir, as_of)
     ma = rfm.member_affiliation_rfm(mm)
     parts = []
-    for grain, figures in (("merchant", mm), ("affiliation", ma)):
+    for grain, figures, cols in (("merchant", mm, MERCHANT_GRAIN), ("affiliation", ma, rfm.AFFILIATION_GRAIN)):
+        aggs = [F.count("gid").cast("long").alias("unique_member_count")]
         for metric in marts.METRIC_TYPES:
-            s = marts.grain_stats(figures, grain, metric, None, exact_median=True)
-            parts.append(s.select(
-                F.lit(grain).alias("grain"), F.lit(metric).alias("metric"), MONTH,
-                "affiliation_type",
-                (F.col("merchant_category") if grain == "merchant" else F.lit(None).cast("string"))
-                .alias("merchant_category"),
-                (F.col("merchant_name") if grain == "merchant" else F.lit(None).cast("string"))
-                .alias("merchant_name"),
-                "unique_member_count",
-                *[F.col(f"{s_}_{metric}").cast("long").alias(f"{s_}_value")
-                  for s_ in ("avg", "min", "max", "median")],
-            ))
-    return reduce(DataFrame.unionByName, parts)
+            aggs += [stats.truncated_mean(metric).cast("long").alias(f"avg_{metric}"),
+                     F.min(metric).cast("long").alias(f"min_{metric}"),
+                     F.max(metric).cast("long").alias(f"max_{metric}"),
+                     stats.exact_lower_median(metric).cast("long").alias(f"median_{metric}")]
+        wide = figures.groupBy(*cols).agg(*aggs)
+        per_metric = F.array(*[
+            F.struct(F.lit(metric).alias("metric"),
+                     *[F.col(f"{s}_{metric}").alias(f"{s}_value") for s in ("avg", "min", "max", "median")])
+            for metric in marts.METRIC_TYPES])
+        missing = [F.lit(None).cast("string").alias(c) for c in MERCHANT_GRAIN if c not in cols]
+        parts.append(wide.select(
+            F.lit(grain).alias("grain"), *cols, *missing, "unique_member_count",
+            F.inline(per_metric)))
+    columns = ["grain", "metric", *MERCHANT_GRAIN, "unique_member_count",
+               "avg_value", "min_value", "max_value", "median_value"]
+    return reduce(DataFrame.unionByName, parts).select(*columns)
 
 
 def monetary_quantiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

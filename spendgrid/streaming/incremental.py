@@ -6,7 +6,8 @@ broadcast join). In ``foreachBatch`` each micro-batch then
 
 1. applies the in-group override with same-batch scope: an invoice row is in-group when the
    listing table holds its number, line 001 and the same arrival time. The listing folder is
-   re-read for every micro-batch, so listings landed since the query started are seen;
+   listed once per run, like the feed streams under the ``availableNow`` trigger, so a run
+   sees the listings and feed files that had landed when it started;
 2. passes the quality gate, counting failures per check;
 3. upserts into the month-partitioned fact (only touched months are rewritten);
 4. records the batch's gate counts under ``metrics/batch_id=<n>``.
@@ -73,9 +74,8 @@ def apply_batch_overrides(batch: DataFrame, lines: DataFrame) -> DataFrame:
     ).drop("_listed")
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: Landing,
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lines: DataFrame,
                   store: FactStore, metrics_dir: str) -> None:
-    lines = spark.read.schema(GROUP_LINES).option("recursiveFileLookup", "true").parquet(landing.lines_dir)
     obs = Observation(f"gate_batch_{batch_id}")
     gated = gate(apply_batch_overrides(batch, lines), default_checks(), obs)
     store.upsert(gated.select(*FACT_COLUMNS))
@@ -92,9 +92,10 @@ def incremental_ingest(spark: SparkSession, landing: Landing, rules: DataFrame,
                        max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> int:
     """Process every batch landed since the last run, then stop; returns micro-batches run."""
     stream = conformed_stream(spark, landing, rules, labels, max_files_per_trigger)
+    lines = spark.read.schema(GROUP_LINES).option("recursiveFileLookup", "true").parquet(landing.lines_dir)
     query = (
         stream.writeStream
-        .foreachBatch(lambda df, bid: process_batch(spark, df, bid, landing, store, metrics_dir))
+        .foreachBatch(lambda df, bid: process_batch(spark, df, bid, lines, store, metrics_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

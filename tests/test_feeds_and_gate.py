@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from spendgrid.labels import IN_GROUP, OUT_GROUP
 from spendgrid.operators import overrides, quality, upsert
 from spendgrid.operators.conform import conform_till

@@ -4,8 +4,6 @@ import datetime as dt
 import os
 from pathlib import Path
 
-import pytest
-
 from spendgrid.plans import marts
 from spendgrid.plans.fact_store import FactStore
 from spendgrid.plans.refresh import export_months
