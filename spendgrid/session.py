@@ -31,7 +31,11 @@ def local_session(app: str = "spendgrid", cores: str = "*", shuffle_partitions:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one only if unset."""
+    """The shared checkpoint folder of the session.
+
+    Only a local-mode session without one gets a private temporary folder; on a cluster a
+    machine-local folder would not be visible to other executors, so it is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -39,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for jobs that write tables")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="spendgrid-"))
     return sc.getCheckpointDir().rstrip("/")
 
