@@ -18,7 +18,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
             "union_feeds", "quality_gate", "gate_rejects", "upsert_latest",
             "quality_gate_report", "feed_batch_summary", "late_arrivals",
             "restated_transactions", "conflicting_invoice_versions", "orphan_override_keys",
-            "override_hits", "override_scope_comparison",
+            "override_hits", "override_scope_comparison", "table_scan", "classify_merchant",
+            "merchant_attributes", "override_affiliation", "conform_invoices",
         ]),
         (ingest, ["ingest_transactions", "replay_fact_new_version", "reapply_late_overrides"]),
         (member_reports, [
@@ -36,7 +37,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
             "high_volume_members", "merchant_cross_shopping", "member_lifetime_summary",
             "future_dated_transactions", "rfm_quintile_scores", "rfm_kmeans_segments",
         ]),
-        (refresh, ["refresh_marts", "refresh_marts_incremental", "export_fact_by_month"]),
+        (refresh, ["refresh_marts", "refresh_marts_incremental", "export_fact_by_month",
+                   "materialize_table"]),
     )
     for name in names
 }
+
+# Shorter names of two jobs.
+JOBS["latest_batch"] = feeds.latest_invoice_batch
+JOBS["full_replay"] = ingest.replay_fact_new_version

@@ -8,6 +8,7 @@ table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from spendgrid.functions.rules import RuleBook
 from spendgrid.labels import TILL_CHAIN
@@ -162,3 +163,40 @@ def override_scope_comparison(spark: SparkSession, source_dir: str) -> DataFrame
     sources, book, dim = _context(spark, source_dir)
     return audits.override_scope_comparison(sources.invoices, sources.group_lines, book, dim)
 
+
+
+def table_scan(spark: SparkSession, source_dir: str, table: str = "txn_fact") -> DataFrame:
+    """Snapshot of one source table with its declared schema (the stored fact by default)."""
+    return Sources(spark, source_dir).table(table)
+
+
+INVOICE_KEYS = ["invoice_number", "gid", "place_name", "invoice_date", "amount", "_ingest_dt"]
+LABEL_COLUMNS = ["merchant_name", "affiliation_type", "merchant_category", "sales_channel"]
+
+
+def classify_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every invoice row with the merchant its place name gets from the ordered rules."""
+    sources, book, _ = _context(spark, source_dir)
+    return sources.invoices.select(
+        "invoice_number", "place_name", "_ingest_dt",
+        book.merchant_name(F.col("place_name")).alias("merchant_name"))
+
+
+def merchant_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every invoice row with its merchant and that merchant's dimension attributes."""
+    sources, book, dim = _context(spark, source_dir)
+    return merchants.label_invoices(sources.invoices, book, dim).select(*INVOICE_KEYS, *LABEL_COLUMNS)
+
+
+def override_affiliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled invoice rows after the newest-batch in-group override."""
+    sources, book, dim = _context(spark, source_dir)
+    labelled = merchants.label_invoices(sources.invoices, book, dim)
+    keys, on = overrides.override_keys_for(overrides.NEWEST, sources.group_lines, sources.invoices)
+    return overrides.apply_override(labelled, keys, on).select(*INVOICE_KEYS, *LABEL_COLUMNS)
+
+
+def conform_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled invoice rows as transactions, with the rule affiliation (no override)."""
+    sources, book, dim = _context(spark, source_dir)
+    return conform.conform_invoices(merchants.label_invoices(sources.invoices, book, dim))

@@ -79,3 +79,14 @@ def _mart_counts_sql() -> str:
 
 # Row count of each table a refresh writes, in DuckDB SQL over the source tables.
 REFRESH_MARTS_COUNTS_SQL = _mart_counts_sql()
+
+
+def materialize_table(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS,
+                      marts_root: str | None = None) -> DataFrame:
+    """Store the member-merchant RFM figures as a month-partitioned table and read it back."""
+    from spendgrid.operators.rfm import member_merchant_rfm
+
+    store = marts.MartStore(spark, marts_root or work_dir(spark, "materialized"))
+    fact = Sources(spark, source_dir).fact
+    store.write("member_merchant_rfm", member_merchant_rfm(fact, as_of, run_ts), dynamic=False)
+    return store.read("member_merchant_rfm")

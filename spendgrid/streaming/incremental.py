@@ -112,3 +112,24 @@ def incremental_ingest(spark: SparkSession, landing: Landing, rules: DataFrame,
 def gate_metrics(spark: SparkSession, metrics_dir: str) -> DataFrame:
     """Gate counts of every processed micro-batch."""
     return spark.read.parquet(metrics_dir)
+
+
+def copy_new_rows(spark: SparkSession, landing_dir: str, schema, target_dir: str, checkpoint_dir: str,
+                  timeout_s: float | None = None) -> DataFrame:
+    """Append the rows of files landed since the last run to ``target_dir``; returns the target.
+
+    A file stream with ``availableNow`` reads each landed file exactly once across runs (the
+    checkpoint remembers processed files), so the target holds every landed row once.
+    """
+    query = (
+        spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing_dir)
+        .writeStream.format("parquet").option("path", target_dir)
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    )
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"copy of new rows failed: {query.exception()}")
+    if timeout_s and not finished:
+        query.stop()
+        raise TimeoutError("copy of new rows did not finish in time")
+    return spark.read.schema(schema).parquet(target_dir)
