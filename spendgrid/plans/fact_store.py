@@ -1,42 +1,58 @@
-"""The current transaction fact, stored as Parquet partitioned by transaction month.
+"""The current transaction fact, stored as Parquet partitioned by month and key bucket.
 
-Without a transactional table format, a keyed upsert rewrites only the months a batch
-touches. The transaction date is part of the key, so a key never moves between months and
-each month can be recomputed on its own:
+Without a transactional table format, a keyed upsert rewrites only the partitions that hold
+the keys of a batch. The fact is partitioned by transaction month and by a hash bucket of the
+key ``(gid, transaction_id, transaction_date)``. The date is part of the key, so a key never
+moves between partitions, and each partition can be recomputed on its own:
 
-1. the touched months are the distinct months of the new rows (bounded by the calendar);
-2. the stored rows of those months are read with partition pruning, united with the new
+1. the incoming rows are written once, partitioned the same way; their partition folders
+   name the touched (month, bucket) pairs, bounded by months x buckets;
+2. the stored rows of those partitions are read with partition pruning, united with the new
    rows and reduced to the latest version per key;
 3. the result is written to a staging folder, then copied over the touched partitions with
    dynamic partition overwrite, so no job reads the path it is writing.
 
+A daily batch touches all buckets of the current months but only a few buckets of the old
+months its late rows fall into, so late data costs a fraction of a month, not a month.
 Every step is deterministic, so re-running a batch after a failure gives the same fact.
+Size ``buckets`` so that one (month, bucket) partition stays around a few hundred megabytes
+at the target scale.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendgrid.functions.columns import month_start
 from spendgrid.operators.upsert import latest_per_key
-from spendgrid.sources.schemas import FACT, FACT_COLUMNS
+from spendgrid.sources.schemas import FACT, FACT_COLUMNS, FACT_KEY
 
 MONTH = "transaction_month"
+BUCKET = "key_bucket"
+DEFAULT_BUCKETS = 8
 FACT_WITH_MONTH = T.StructType(FACT.fields + [T.StructField(MONTH, T.DateType(), True)])
-# Upper bound on distinct months one batch may touch (about 80 years of months).
-MAX_TOUCHED_MONTHS = 1_000
+STORED = T.StructType(FACT_WITH_MONTH.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
+# Upper bound on partitions one batch may touch.
+MAX_TOUCHED_PARTITIONS = 200_000
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _with_month(df: DataFrame) -> DataFrame:
     return df.select(*FACT_COLUMNS).withColumn(MONTH, month_start("transaction_date"))
 
 
-def _month_filter(months: list[dt.date | None]):
+def _with_partitions(df: DataFrame, buckets: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(*FACT_KEY), F.lit(buckets)).cast("int")
+    return _with_month(df).withColumn(BUCKET, bucket)
+
+
+def _month_filter(months: list[dt.date | None]) -> Column:
     known = [m for m in months if m is not None]
     cond = F.col(MONTH).isin(*known) if known else F.lit(False)
     if any(m is None for m in months):
@@ -44,36 +60,57 @@ def _month_filter(months: list[dt.date | None]):
     return cond
 
 
-def _remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
+def _partition_filter(parts: set[tuple[dt.date | None, int]]) -> Column:
+    """Predicate on the partition columns selecting exactly ``parts``."""
+    by_month: dict[dt.date | None, list[int]] = defaultdict(list)
+    for month, bucket in parts:
+        by_month[month].append(bucket)
+    cond = F.lit(False)
+    for month, buckets in by_month.items():
+        on_month = F.col(MONTH).isNull() if month is None else F.col(MONTH) == F.lit(month)
+        cond = cond | (on_month & F.col(BUCKET).isin(*sorted(buckets)))
+    return cond
+
+
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created in the same run."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
 
 
-def _partition_months(files: list[str]) -> list[dt.date | None]:
-    """Months of the ``transaction_month=`` folders holding the given files (no Spark job)."""
-    months: set[dt.date | None] = set()
+def _touched_partitions(files: list[str]) -> set[tuple[dt.date | None, int]]:
+    """(month, bucket) pairs of the partition folders holding the given files (no Spark job)."""
+    out: set[tuple[dt.date | None, int]] = set()
     for f in files:
+        month, bucket = "", None
         for part in f.split("/"):
             if part.startswith(f"{MONTH}="):
-                value = part.split("=", 1)[1]
-                months.add(None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value))
-    return sorted(months, key=lambda m: (m is None, m or dt.date.min))
+                month = part.split("=", 1)[1]
+            elif part.startswith(f"{BUCKET}="):
+                bucket = int(part.split("=", 1)[1])
+        if bucket is not None:
+            out.add((None if month == NULL_PARTITION else dt.date.fromisoformat(month), bucket))
+    return out
 
 
 class FactStore:
-    """Month-partitioned current-state fact at ``path``."""
+    """Current-state fact at ``path``, partitioned by month and key bucket."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
 
     @property
     def table_path(self) -> str:
@@ -82,48 +119,48 @@ class FactStore:
     def exists(self) -> bool:
         return _exists(self.spark, self.table_path)
 
+    def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
+        (df.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+         .partitionBy(MONTH, BUCKET).parquet(path))
+
     def initialize(self, fact: DataFrame, reduce: bool = True) -> None:
         """Replace the whole store with ``fact``, reduced to the latest row per key unless
         ``reduce`` is false (for input already keyed)."""
         rows = fact.select(*FACT_COLUMNS)
-        _with_month(latest_per_key(rows) if reduce else rows).write.mode("overwrite").partitionBy(MONTH).parquet(self.table_path)
+        self._write(_with_partitions(latest_per_key(rows) if reduce else rows, self.buckets),
+                    self.table_path, dynamic=False)
+
+    def _stored(self) -> DataFrame | None:
+        return self.spark.read.schema(STORED).parquet(self.table_path) if self.exists() else None
 
     def read(self) -> DataFrame:
         """The stored fact with its eleven columns (empty if nothing was written yet)."""
-        if not self.exists():
-            return self.spark.createDataFrame([], FACT)
-        return self.spark.read.schema(FACT_WITH_MONTH).parquet(self.table_path) \
-            .select(*FACT_COLUMNS)
-
-    def _read_with_month(self) -> DataFrame:
-        return self.spark.read.schema(
-            FACT_WITH_MONTH).parquet(self.table_path) if self.exists() else None
+        stored = self._stored()
+        return self.spark.createDataFrame([], FACT) if stored is None else stored.select(*FACT_COLUMNS)
 
     def upsert(self, rows: DataFrame) -> list[dt.date | None]:
-        """Merge ``rows`` (already gated) into the fact; returns the months rewritten.
+        """Merge ``rows`` (already gated) into the fact; returns the months touched.
 
-        The incoming rows are written once to a month-partitioned staging folder, so the
-        feeds are read and transformed in a single pass, and the merge reads them back.
+        The incoming rows are written once to a partitioned staging folder, so the feeds are
+        read and transformed in a single pass, and the merge reads them back.
         """
         run = uuid.uuid4().hex
         incoming_path = f"{self.path}/_incoming/{run}"
-        _with_month(rows).write.mode("overwrite").partitionBy(MONTH).parquet(incoming_path)
-        incoming = self.spark.read.schema(FACT_WITH_MONTH).parquet(incoming_path)
-        months = _partition_months(incoming.inputFiles())
-        if len(months) > MAX_TOUCHED_MONTHS:
-            raise ValueError("batch touches more months than MAX_TOUCHED_MONTHS")
-        if months:
-            stored = self._read_with_month()
+        self._write(_with_partitions(rows, self.buckets), incoming_path, dynamic=False)
+        incoming = self.spark.read.schema(STORED).parquet(incoming_path)
+        parts = _touched_partitions(incoming.inputFiles())
+        if len(parts) > MAX_TOUCHED_PARTITIONS:
+            raise ValueError("batch touches more partitions than MAX_TOUCHED_PARTITIONS")
+        if parts:
+            stored = self._stored()
             candidates = incoming if stored is None else \
-                stored.where(_month_filter(months)).unionByName(incoming)
-            merged = latest_per_key(candidates.drop(MONTH)).withColumn(
-                MONTH, month_start("transaction_date"))
+                stored.where(_partition_filter(parts)).unionByName(incoming)
+            merged = _with_partitions(latest_per_key(candidates.select(*FACT_COLUMNS)), self.buckets)
             staging = f"{self.path}/_staging/{run}"
-            merged.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-            staged = self.spark.read.schema(FACT_WITH_MONTH).parquet(staging)
-            (staged.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(MONTH).parquet(self.table_path))
+            self._write(merged, staging, dynamic=False)
+            self._write(self.spark.read.schema(STORED).parquet(staging), self.table_path, dynamic=True)
             _remove_own_dir(self.spark, staging)
         _remove_own_dir(self.spark, incoming_path)
-        return months
+        months = {m for m, _ in parts}
+        return sorted(months, key=lambda m: (m is None, m or dt.date.min))

@@ -153,3 +153,17 @@ def test_streaming_result_independent_of_run_split(spark, tmp_path):
     assert sum(r["rows_in"] for r in metrics) == 7
     assert sum(r["valid_amount_failed"] for r in metrics) == 1
     assert sum(r["valid_gid_failed"] for r in metrics) == 1
+
+
+def test_late_row_rewrites_only_its_bucket(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path / "store"), buckets=4)
+    jan = [(G, "A", dt.date(2025, 1, 1 + i % 28), f"T{i}", i, B1) for i in range(200)]
+    store.initialize(fact_rows(spark, jan))
+    month_dir = tmp_path / "store/fact/transaction_month=2025-01-01"
+    before = {d.name: files_of(d) for d in month_dir.iterdir()}
+    assert len(before) == 4
+    store.upsert(fact_rows(spark, [(G, "A", dt.date(2025, 1, 1), "T0", 999, B2)]))
+    after = {d.name: files_of(d) for d in month_dir.iterdir()}
+    assert sum(before[k] != after[k] for k in before) == 1
+    got = {r["transaction_id"]: r["transaction_amount"] for r in store.read().collect()}
+    assert got["T0"] == 999 and len(got) == 200
