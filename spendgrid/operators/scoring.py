@@ -103,8 +103,16 @@ def quintile_scores(members: DataFrame) -> DataFrame:
     )
 
 
-def kmeans_segments(members: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 40) -> DataFrame:
-    """Cluster members on standardised recency, log frequency and log monetary value.
+def _kmeans_features(members: DataFrame) -> DataFrame:
+    return members.where(F.col("recency").isNotNull()).withColumns({
+        "_r": F.col("recency").cast("double"),
+        "_f": F.log1p(F.greatest(F.col("frequency"), F.lit(0)).cast("double")),
+        "_m": F.log1p(F.greatest(F.coalesce(F.col("monetary"), F.lit(0)), F.lit(0)).cast("double")),
+    })
+
+
+def fit_kmeans(members: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 40):
+    """Fit scaler and k-means on standardised recency, log frequency and log monetary value.
 
     Frequency and monetary value are heavy-tailed, so they enter as log1p before scaling;
     without it a few very large members would own whole clusters.
@@ -113,17 +121,18 @@ def kmeans_segments(members: DataFrame, k: int = 4, seed: int = 7, max_iter: int
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = members.where(F.col("recency").isNotNull()).withColumns({
-        "_r": F.col("recency").cast("double"),
-        "_f": F.log1p(F.greatest(F.col("frequency"), F.lit(0)).cast("double")),
-        "_m": F.log1p(F.greatest(F.coalesce(F.col("monetary"), F.lit(0)), F.lit(0)).cast("double")),
-    })
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment"),
     ])
-    model = pipeline.fit(feats)
-    return model.transform(feats).select(
+    return pipeline.fit(_kmeans_features(members))
+
+
+def kmeans_segments(members: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 40,
+                    model=None) -> DataFrame:
+    """Each member with the spending segment (cluster) it is closest to."""
+    model = model or fit_kmeans(members, k, seed, max_iter)
+    return model.transform(_kmeans_features(members)).select(
         "gid", "recency", "frequency", "monetary", F.col("segment").cast("int").alias("segment"),
     )

@@ -120,3 +120,19 @@ def test_in_group_share_and_cross_group_counts(spark):
     assert share == {"G1": 0.3, "G2": 1.0, "G3": 0.0}
     c = activity.cross_group_members_monthly(ma).first()
     assert (c["inside_only"], c["outside_only"], c["both"]) == (1, 1, 1)
+
+
+def test_kmeans_assignment_is_nearest_centroid(spark):
+    rnd = random.Random(4)
+    rows = [(f"G{rnd.randint(0, 150)}", "in", "M", dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 365)),
+             f"T{i}", rnd.randint(1, 3000)) for i in range(900)]
+    members = scoring.trailing_year_rfm(fact(spark, rows), dt.date(2024, 12, 31))
+    model = scoring.fit_kmeans(members, k=4)
+    scaler, km = model.stages[1], model.stages[2]
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    centers = [c for c in km.clusterCenters()]
+    for r in scoring.kmeans_segments(members, model=model).collect():
+        raw = [float(r["recency"]), math.log1p(r["frequency"]), math.log1p(r["monetary"])]
+        x = [(v - m) / s for v, m, s in zip(raw, mean, std)]
+        dists = [sum((a - b) ** 2 for a, b in zip(x, c)) for c in centers]
+        assert dists[r["segment"]] <= min(dists) + 1e-9
