@@ -15,13 +15,16 @@ moves between partitions, and each partition can be recomputed on its own:
 A daily batch touches all buckets of the current months but only a few buckets of the old
 months its late rows fall into, so late data costs a fraction of a month, not a month.
 Every step is deterministic, so re-running a batch after a failure gives the same fact.
-Size ``buckets`` so that one (month, bucket) partition stays around a few hundred megabytes
-at the target scale.
+
+The bucket count is fixed when the store is created and kept in its ``_layout`` record. By
+default it is sized from the input: total input bytes per month divided by a target
+partition size, so a small fact gets one bucket per month and a 100 TB fact thousands.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections import defaultdict
 
@@ -35,7 +38,9 @@ from spendgrid.sources.schemas import FACT, FACT_COLUMNS, FACT_KEY
 
 MONTH = "transaction_month"
 BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 8
+# Target size of one (month, bucket) partition of input data, and the bucket range.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 4096
 FACT_WITH_MONTH = T.StructType(FACT.fields + [T.StructField(MONTH, T.DateType(), True)])
 STORED = T.StructType(FACT_WITH_MONTH.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
 # Upper bound on partitions one batch may touch.
@@ -89,6 +94,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads, from file-system metadata only."""
+    total = 0
+    for f in df.inputFiles():
+        hpath, fs = _hadoop_path(spark, f)
+        total += int(fs.getFileStatus(hpath).getLen())
+    return total
+
+
+def choose_buckets(spark: SparkSession, fact: DataFrame,
+                   target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Buckets per month so that one partition holds about ``target_bytes`` of input."""
+    total = _input_bytes(spark, fact)
+    if total <= target_bytes:
+        return 1
+    months = fact.select(month_start("transaction_date")).distinct().count()
+    return max(1, min(MAX_BUCKETS, math.ceil(total / max(months, 1) / target_bytes)))
+
+
 def _touched_partitions(files: list[str]) -> set[tuple[dt.date | None, int]]:
     """(month, bucket) pairs of the partition folders holding the given files (no Spark job)."""
     out: set[tuple[dt.date | None, int]] = set()
@@ -107,10 +131,28 @@ def _touched_partitions(files: list[str]) -> set[tuple[dt.date | None, int]]:
 class FactStore:
     """Current-state fact at ``path``, partitioned by month and key bucket."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
+        self._buckets = buckets
+
+    @property
+    def layout_path(self) -> str:
+        return f"{self.path}/_layout"
+
+    @property
+    def buckets(self) -> int:
+        """Buckets per month: as given, else as recorded by the store, else one."""
+        if self._buckets is None:
+            if _exists(self.spark, self.layout_path):
+                self._buckets = int(self.spark.read.parquet(self.layout_path).first()["buckets"])
+            else:
+                self._buckets = 1
+        return self._buckets
+
+    def _record_layout(self) -> None:
+        (self.spark.createDataFrame([(self.buckets,)], "buckets int")
+         .coalesce(1).write.mode("overwrite").parquet(self.layout_path))
 
     @property
     def table_path(self) -> str:
@@ -128,8 +170,11 @@ class FactStore:
         """Replace the whole store with ``fact``, reduced to the latest row per key unless
         ``reduce`` is false (for input already keyed)."""
         rows = fact.select(*FACT_COLUMNS)
-        self._write(_with_partitions(latest_per_key(rows) if reduce else rows, self.buckets),
-                    self.table_path, dynamic=False)
+        if self._buckets is None:
+            self._buckets = choose_buckets(self.spark, rows)
+        self._record_layout()
+        keyed = _with_partitions(latest_per_key(rows) if reduce else rows, self.buckets)
+        self._write(keyed.repartition(MONTH, BUCKET), self.table_path, dynamic=False)
 
     def _stored(self) -> DataFrame | None:
         return self.spark.read.schema(STORED).parquet(self.table_path) if self.exists() else None
@@ -146,6 +191,8 @@ class FactStore:
         read and transformed in a single pass, and the merge reads them back.
         """
         run = uuid.uuid4().hex
+        if not _exists(self.spark, self.layout_path):
+            self._record_layout()
         incoming_path = f"{self.path}/_incoming/{run}"
         self._write(_with_partitions(rows, self.buckets), incoming_path, dynamic=False)
         incoming = self.spark.read.schema(STORED).parquet(incoming_path)
@@ -156,7 +203,10 @@ class FactStore:
             stored = self._stored()
             candidates = incoming if stored is None else \
                 stored.where(_partition_filter(parts)).unionByName(incoming)
-            merged = _with_partitions(latest_per_key(candidates.select(*FACT_COLUMNS)), self.buckets)
+            # One row per key by now, so clustering by partition is free of key skew and
+            # leaves one file per (month, bucket) partition.
+            merged = _with_partitions(latest_per_key(candidates.select(*FACT_COLUMNS)), self.buckets) \
+                .repartition(MONTH, BUCKET)
             staging = f"{self.path}/_staging/{run}"
             self._write(merged, staging, dynamic=False)
             self._write(self.spark.read.schema(STORED).parquet(staging), self.table_path, dynamic=True)

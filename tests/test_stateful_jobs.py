@@ -167,3 +167,13 @@ def test_late_row_rewrites_only_its_bucket(spark, tmp_path):
     assert sum(before[k] != after[k] for k in before) == 1
     got = {r["transaction_id"]: r["transaction_amount"] for r in store.read().collect()}
     assert got["T0"] == 999 and len(got) == 200
+
+
+def test_bucket_count_is_recorded_and_reused(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path / "store"), buckets=3)
+    store.initialize(fact_rows(spark, [(G, "A", dt.date(2025, 1, 5), "T1", 10, B1)]))
+    reopened = FactStore(spark, str(tmp_path / "store"))
+    assert reopened.buckets == 3
+    auto = FactStore(spark, str(tmp_path / "auto"))
+    auto.initialize(fact_rows(spark, [(G, "A", dt.date(2025, 1, 5), "T1", 10, B1)]))
+    assert auto.buckets == 1
