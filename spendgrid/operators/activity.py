@@ -50,28 +50,28 @@ def cross_group_members_monthly(member_affiliation: DataFrame, in_group: str = I
     )
 
 
-def member_retention_monthly(fact: DataFrame) -> DataFrame:
-    """Monthly member flows: active, new, retained, returning and lapsed.
+def retention_flows(fact: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Monthly member flows (active, new, retained, returning, lapsed) per ``by`` group.
 
-    Activity is first reduced to distinct (member, month) pairs; the window over a member's
-    months therefore holds at most one row per calendar month, however many purchases the
-    member made. The month spine is generated from the first and last active month, so
-    months without activity appear with zero counts.
+    Activity is first reduced to distinct (group, member, month) rows; the window over a
+    member's months therefore holds at most one row per calendar month, however many
+    purchases the member made. Each group's month spine runs from its first to its last
+    active month, so months without activity appear with zero counts.
     """
-    active = (
-        fact.where(F.col("transaction_date").isNotNull())
-        .select("gid", month_start("transaction_date").alias(MONTH))
-        .distinct()
-    )
-    w = Window.partitionBy("gid").orderBy(MONTH)
+    by = by or []
+    rows = fact.where(F.col("transaction_date").isNotNull())
+    for c in by:
+        rows = rows.where(F.col(c).isNotNull())
+    active = rows.select(*by, "gid", month_start("transaction_date").alias(MONTH)).distinct()
+    w = Window.partitionBy(*by, "gid").orderBy(MONTH)
     flows = active.select(
-        "gid", MONTH,
+        *by, "gid", MONTH,
         F.lag(MONTH).over(w).alias("_prev"),
         F.lead(MONTH).over(w).alias("_next"),
     )
     prev_month = F.add_months(F.col(MONTH), -1)
     next_month = F.add_months(F.col(MONTH), 1)
-    by_month = flows.groupBy(MONTH).agg(
+    by_month = flows.groupBy(*by, MONTH).agg(
         F.count(F.lit(1)).alias("active"),
         F.count_if(F.col("_prev").isNull()).alias("new"),
         F.count_if(F.col("_prev") == prev_month).alias("retained"),
@@ -79,15 +79,45 @@ def member_retention_monthly(fact: DataFrame) -> DataFrame:
     )
     lapsed = (
         flows.where(F.col("_next").isNull() | (F.col("_next") != next_month))
-        .groupBy(next_month.alias(MONTH)).agg(F.count(F.lit(1)).alias("lapsed"))
+        .groupBy(*by, next_month.alias(MONTH)).agg(F.count(F.lit(1)).alias("lapsed"))
     )
-    bounds = active.agg(F.min(MONTH).alias("_lo"), F.max(MONTH).alias("_hi"))
-    spine = bounds.where(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias(MONTH))
+    bounds = active.groupBy(*by).agg(F.min(MONTH).alias("_lo"), F.max(MONTH).alias("_hi"))
+    spine = bounds.select(
+        *by, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias(MONTH))
     counts = ["active", "new", "retained", "returning", "lapsed"]
+    keys = [*by, MONTH]
+    return (
+        spine.join(by_month, keys, "left").join(lapsed, keys, "left")
+        .select(*keys, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+    )
+
+
+def member_retention_monthly(fact: DataFrame) -> DataFrame:
+    """Monthly member flows over all merchants."""
+    return retention_flows(fact)
+
+
+def merchant_retention_monthly(fact: DataFrame) -> DataFrame:
+    """Monthly member flows of each merchant: who came back to the same merchant."""
+    return retention_flows(fact, ["merchant_name"]).select(
+        MONTH, "merchant_name", "active", "new", "retained", "returning", "lapsed")
+
+
+def top_merchants_monthly(merchant_sales: DataFrame, top_n: int = 5) -> DataFrame:
+    """The ``top_n`` merchants of each month by sales amount, ties broken by name.
+
+    A month holds one row per merchant group, so the window per month is bounded by the
+    number of merchants.
+    """
+    w = Window.partitionBy(MONTH).orderBy(
+        F.col("total_transaction_amount").desc_nulls_last(), F.col("merchant_name").asc_nulls_last(),
+        F.col("affiliation_type").asc_nulls_last(), F.col("merchant_category").asc_nulls_last())
     return (
-        spine.join(by_month, MONTH, "left").join(lapsed, MONTH, "left")
-        .select(MONTH, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+        merchant_sales.where(F.col(MONTH).isNotNull())
+        .withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= top_n)
+        .select(MONTH, F.col("rank").cast("int").alias("rank"), "merchant_name", "affiliation_type",
+                "merchant_category", "total_transaction_amount", "unique_member_count")
     )
 
 

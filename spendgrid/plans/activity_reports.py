@@ -27,6 +27,19 @@ def member_retention_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.member_retention_monthly(_fact(spark, source_dir))
 
 
+def merchant_retention_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly new, retained, returning and lapsed members of each merchant."""
+    return activity.merchant_retention_monthly(_fact(spark, source_dir))
+
+
+def top_merchants_monthly(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, top_n: int = 5) -> DataFrame:
+    """The five merchants with the largest sales amount in each month."""
+    from spendgrid.plans.marts import merchant_sales
+
+    return activity.top_merchants_monthly(
+        merchant_sales(rfm.member_merchant_rfm(_fact(spark, source_dir), as_of), None), top_n)
+
+
 def member_in_group_share(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each member's monthly share of spend inside the retail group."""
     return activity.member_in_group_share(_member_affiliation(spark, source_dir, as_of))

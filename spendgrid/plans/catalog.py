@@ -32,7 +32,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
             "merchant_sales_mom",
         ]),
         (activity_reports, [
-            "monthly_active_members", "member_retention_monthly", "member_in_group_share",
+            "monthly_active_members", "member_retention_monthly", "merchant_retention_monthly",
+            "top_merchants_monthly", "member_in_group_share",
             "cross_group_members_monthly", "merchants_under_both_affiliations",
             "high_volume_members", "merchant_cross_shopping", "member_lifetime_summary",
             "future_dated_transactions", "rfm_quintile_scores", "rfm_kmeans_segments",
