@@ -18,7 +18,8 @@ Every step is deterministic, so re-running a batch after a failure gives the sam
 
 The bucket count is fixed when the store is created and kept in its ``_layout`` record. By
 default it is sized from the input: total input bytes per month divided by a target
-partition size, so a small fact gets one bucket per month and a 100 TB fact thousands.
+partition size (1 GiB), so a small fact gets one bucket per month and a 100 TB fact about a
+thousand; larger partitions keep the number of folders a reader must list in check.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from spendgrid.sources.schemas import FACT, FACT_COLUMNS, FACT_KEY
 MONTH = "transaction_month"
 BUCKET = "key_bucket"
 # Target size of one (month, bucket) partition of input data, and the bucket range.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+TARGET_PARTITION_BYTES = 1024 * 1024 * 1024
 MAX_BUCKETS = 4096
 FACT_WITH_MONTH = T.StructType(FACT.fields + [T.StructField(MONTH, T.DateType(), True)])
 STORED = T.StructType(FACT_WITH_MONTH.fields + [T.StructField(BUCKET, T.IntegerType(), True)])

@@ -61,14 +61,16 @@ def ingest_batch(spark: SparkSession, sources: Sources, store: FactStore,
 def ingest_transactions(spark: SparkSession, source_dir: str, fact_root: str | None = None) -> DataFrame:
     """One batch run: the stored fact plus the gated feeds, latest version per key.
 
-    The stored fact is loaded into a month-partitioned store under ``fact_root`` (a new
-    working folder by default); the run then rewrites only the months the feeds touch.
+    The fact store lives under ``fact_root`` (a new working folder by default). A new store
+    is first loaded from the source folder's ``txn_fact``; an existing one is used as it is.
+    The run then rewrites only the partitions holding the keys of the feed rows.
     """
     from spendgrid.session import work_dir
 
     sources = Sources(spark, source_dir)
     store = FactStore(spark, fact_root or work_dir(spark, "fact"))
-    store.initialize(sources.fact)
+    if not store.exists():
+        store.initialize(sources.fact)
     ingest_batch(spark, sources, store)
     return store.read()
 

@@ -177,3 +177,14 @@ def test_bucket_count_is_recorded_and_reused(spark, tmp_path):
     auto = FactStore(spark, str(tmp_path / "auto"))
     auto.initialize(fact_rows(spark, [(G, "A", dt.date(2025, 1, 5), "T1", 10, B1)]))
     assert auto.buckets == 1
+
+
+def test_batch_ingest_twice_into_one_store_changes_nothing(spark, tmp_path):
+    from spendgrid.plans.ingest import ingest_transactions
+
+    from tests.conftest import data_dir
+
+    root = str(tmp_path / "fact")
+    first = spark_rows(ingest_transactions(spark, data_dir("sf0.001"), fact_root=root))
+    second = spark_rows(ingest_transactions(spark, data_dir("sf0.001"), fact_root=root))
+    assert first == second
