@@ -54,7 +54,7 @@ def member_merchant_rfm(fact: DataFrame, as_of: dt.date | str | Column,
             F.sum(F.col("transaction_amount").cast("long")).alias("monetary"),
         )
     )
-    return _stamp(out, run_ts)
+    return stamp(out, run_ts)
 
 
 def roll_up(member_figures: DataFrame, grain: list[str],
@@ -65,7 +65,7 @@ def roll_up(member_figures: DataFrame, grain: list[str],
         F.sum("frequency").cast("long").alias("frequency"),
         F.sum("monetary").cast("long").alias("monetary"),
     )
-    return _stamp(out, run_ts)
+    return stamp(out, run_ts)
 
 
 def member_affiliation_rfm(member_merchant: DataFrame,
@@ -78,10 +78,6 @@ def member_category_rfm(member_merchant: DataFrame,
     return roll_up(member_merchant, CATEGORY_GRAIN, run_ts)
 
 
-def _stamp(df: DataFrame, run_ts) -> DataFrame:
-    return df if run_ts is None else df.withColumn("_ingest_dt", as_timestamp(run_ts))
-
-
 def stamp(df: DataFrame, run_ts) -> DataFrame:
-    """Stamp a mart with the run time of the refresh that wrote it."""
-    return _stamp(df, run_ts)
+    """Stamp a mart with the run time of the refresh that wrote it (no stamp for None)."""
+    return df if run_ts is None else df.withColumn("_ingest_dt", as_timestamp(run_ts))
