@@ -73,8 +73,15 @@ class MartStore:
         return df.select(*order) if order else df.select(MONTH, *[c for c in df.columns if c != MONTH])
 
     def write(self, name: str, df: DataFrame, dynamic: bool) -> int:
-        """Write one table partitioned by month; returns rows written (counted in-flight)."""
+        """Write one table partitioned by month; returns rows written (counted in-flight).
+
+        Aggregate marts hold one row per group and month, so they are clustered by month
+        first and each month folder gets one file; the member tables, as large as the fact,
+        keep their task-parallel layout.
+        """
         obs = Observation(f"rows_{name}")
+        if name not in MEMBER_TABLES:
+            df = df.repartition(MONTH)
         (df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
          .partitionBy(MONTH).parquet(self.path(name)))

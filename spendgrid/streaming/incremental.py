@@ -100,9 +100,10 @@ def incremental_ingest(spark: SparkSession, landing: Landing, rules: DataFrame,
         .trigger(availableNow=True)
         .start()
     )
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"incremental ingestion failed: {query.exception()}")
+    try:
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    except Exception as exc:
+        raise RuntimeError(f"incremental ingestion failed: {exc}") from exc
     if timeout_s and not finished:
         query.stop()
         raise TimeoutError("incremental ingestion did not finish in time")
@@ -126,9 +127,10 @@ def copy_new_rows(spark: SparkSession, landing_dir: str, schema, target_dir: str
         .writeStream.format("parquet").option("path", target_dir)
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     )
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"copy of new rows failed: {query.exception()}")
+    try:
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    except Exception as exc:
+        raise RuntimeError(f"copy of new rows failed: {exc}") from exc
     if timeout_s and not finished:
         query.stop()
         raise TimeoutError("copy of new rows did not finish in time")

@@ -4,8 +4,10 @@ import datetime as dt
 import os
 from pathlib import Path
 
+import pytest
+
 from spendgrid.plans import marts
-from spendgrid.plans.fact_store import FactStore
+from spendgrid.plans.fact_store import FactStore, _with_partitions
 from spendgrid.plans.refresh import export_months
 from spendgrid.sources.schemas import FACT, GROUP_LINES, INVOICES, RULES, TILL
 from spendgrid.streaming.incremental import Landing, gate_metrics, incremental_ingest
@@ -188,3 +190,45 @@ def test_batch_ingest_twice_into_one_store_changes_nothing(spark, tmp_path):
     first = spark_rows(ingest_transactions(spark, data_dir("sf0.001"), fact_root=root))
     second = spark_rows(ingest_transactions(spark, data_dir("sf0.001"), fact_root=root))
     assert first == second
+
+
+def test_streaming_recovers_from_a_crash_inside_a_batch(spark, tmp_path, monkeypatch):
+    clean = tmp_path / "clean"
+    crash = tmp_path / "crash"
+    for i, b in enumerate(BATCHES):
+        _land_batch(spark, clean / "landing", i, **b)
+        _land_batch(spark, crash / "landing", i, **b)
+    expected = spark_rows(_run(spark, clean / "landing", clean / "state").read())
+
+    original = FactStore.upsert
+    calls = {"n": 0}
+
+    def failing_upsert(self, rows):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            # Simulated failure after the batch's rows were staged but before the merge.
+            self._write(_with_partitions(rows, self.buckets), f"{self.path}/_incoming/crashed",
+                        dynamic=False)
+            raise RuntimeError("simulated executor loss")
+        return original(self, rows)
+
+    monkeypatch.setattr(FactStore, "upsert", failing_upsert)
+    with pytest.raises(RuntimeError):
+        _run(spark, crash / "landing", crash / "state")
+    monkeypatch.setattr(FactStore, "upsert", original)
+    store = _run(spark, crash / "landing", crash / "state")
+    assert spark_rows(store.read()) == expected
+
+
+def test_daily_job_skips_marts_when_ingestion_fails(spark, tmp_path, monkeypatch):
+    from spendgrid.plans import job
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("feed unreadable")
+
+    monkeypatch.setattr(job, "incremental_ingest", broken)
+    rules = spark.createDataFrame(RULE_ROWS, RULES)
+    landing = Landing(str(tmp_path / "t"), str(tmp_path / "i"), str(tmp_path / "l"))
+    with pytest.raises(job.IngestionFailed):
+        job.daily_member_spend(spark, landing, rules, str(tmp_path / "state"))
+    assert not (tmp_path / "state" / "marts").exists()
