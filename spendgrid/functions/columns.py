@@ -37,6 +37,19 @@ def truncating_div(numerator: str | Column, denominator: str | Column) -> Column
     return F.when(den != 0, F.call_function("div", num, den))
 
 
+def observation(prefix: str):
+    """A metrics observation with a name unique to this call.
+
+    Spark matches observed metrics by name, so distinct names keep repeated or concurrent
+    runs in one session from receiving each other's counts.
+    """
+    import uuid
+
+    from pyspark.sql import Observation
+
+    return Observation(f"{prefix}_{uuid.uuid4().hex[:12]}")
+
+
 def positive_amount(amount: str | Column) -> Column:
     """True when the amount is above zero; a null amount fails."""
     return F.coalesce(col(amount) > 0, F.lit(False))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spendgrid.functions.columns import observation as unique_observation
 from spendgrid.functions.rules import RuleBook
 from spendgrid.labels import TILL_CHAIN
 from spendgrid.operators import audits, conform, merchants, overrides, quality, upsert
@@ -101,7 +102,7 @@ def quality_gate(spark: SparkSession, source_dir: str,
     Failures per check (``valid_amount_failed``, ``valid_gid_failed``) are collected into
     ``observation`` when the result is computed.
     """
-    obs = observation or Observation("quality_gate")
+    obs = observation or unique_observation("quality_gate")
     return quality.gate(_unified(spark, source_dir), observation=obs)
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from spendgrid.functions.columns import observation
 from spendgrid.functions.rules import RuleBook
 from spendgrid.labels import TillLabels
 from spendgrid.operators.conform import unified_transactions
@@ -52,7 +53,7 @@ def gated_transactions(sources: Sources, book: RuleBook | None = None, scope: st
 def ingest_batch(spark: SparkSession, sources: Sources, store: FactStore,
                  scope: str = NEWEST, labels: TillLabels = TillLabels()) -> IngestResult:
     """One batch run over the whole feeds into ``store``; rewrites only touched months."""
-    obs = Observation("gate")
+    obs = observation("gate")
     rows = gated_transactions(sources, scope=scope, labels=labels, observation=obs)
     months = store.upsert(rows.select(*FACT_COLUMNS))
     return IngestResult(store, months, GateCounts.from_observation(obs))

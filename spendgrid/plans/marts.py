@@ -13,11 +13,11 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendgrid.functions.columns import month_start
+from spendgrid.functions.columns import month_start, observation
 from spendgrid.operators.rfm import (
     AFFILIATION_GRAIN,
     MERCHANT_GRAIN,
@@ -79,7 +79,7 @@ class MartStore:
         first and each month folder gets one file; the member tables, as large as the fact,
         keep their task-parallel layout.
         """
-        obs = Observation(f"rows_{name}")
+        obs = observation(f"rows_{name}")
         if name not in MEMBER_TABLES:
             df = df.repartition(MONTH)
         (df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")

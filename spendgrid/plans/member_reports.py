@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.operators import activity, rfm, stats
-from spendgrid.operators.rfm import CATEGORY_GRAIN, MERCHANT_GRAIN, MONTH
+from spendgrid.operators.rfm import CATEGORY_GRAIN, MERCHANT_GRAIN
 from spendgrid.operators.sales import sales_summary
 from spendgrid.plans import marts
 from spendgrid.plans.params import DEFAULT_AS_OF, DEFAULT_RUN_TS

@@ -22,9 +22,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendgrid.functions.columns import observation
 from spendgrid.functions.rules import RuleBook
 from spendgrid.labels import IN_GROUP, TillLabels
 from spendgrid.operators.conform import FEED, INVOICE_FEED, conform_invoices, conform_till
@@ -76,7 +77,7 @@ def apply_batch_overrides(batch: DataFrame, lines: DataFrame) -> DataFrame:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lines: DataFrame,
                   store: FactStore, metrics_dir: str) -> None:
-    obs = Observation(f"gate_batch_{batch_id}")
+    obs = observation(f"gate_batch_{batch_id}")
     gated = gate(apply_batch_overrides(batch, lines), default_checks(), obs)
     store.upsert(gated.select(*FACT_COLUMNS))
     counts = obs.get
