@@ -29,25 +29,39 @@ def latest_per_key(df: DataFrame, key: list[str] = FACT_KEY, sequence: str = "_i
 
 
 def restated_transactions(gated: DataFrame, key: list[str] = FACT_KEY) -> DataFrame:
-    """Keys arriving in two or more distinct versions, before the upsert collapses them."""
-    versions = gated.select(*FACT_COLUMNS).distinct()
-    latest = versions.groupBy(*key).agg(F.max("_ingest_dt").alias("_last"))
-    tied = (
-        versions.join(latest, [versions[k].eqNullSafe(latest[k]) for k in key] +
-                      [versions["_ingest_dt"] == latest["_last"]], "left_semi")
-        .groupBy(*key).agg(F.count(F.lit(1)).alias("_at_last"))
+    """Keys arriving in two or more distinct versions, before the upsert collapses them.
+
+    One chain of map-side-combined aggregations, with no join:
+
+    1. distinct versions are counted per (key, arrival time, amount);
+    2. per (key, amount): the newest arrival of that amount and how many versions it has;
+    3. per key: versions, distinct amounts and arrival span. The newest arrival is tied when
+       the largest version count found at it is two or more, or when two amounts share it,
+       which shows as different largest and smallest amounts at the newest arrival.
+    """
+    amount = F.col("transaction_amount")
+    counts = (
+        gated.select(*FACT_COLUMNS).distinct()
+        .groupBy(*key, "_ingest_dt", "transaction_amount")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per_amount = counts.groupBy(*key, "transaction_amount").agg(
+        F.sum("_n").alias("_versions"),
+        F.min("_ingest_dt").alias("_first"),
+        F.max("_ingest_dt").alias("_last"),
+        F.max_by("_n", "_ingest_dt").alias("_at_last"),
+    )
+    per_key = per_amount.groupBy(*key).agg(
+        F.sum("_versions").cast("long").alias("version_count"),
+        F.count(amount).cast("long").alias("distinct_amounts"),
+        F.min("_first").alias("first_ingest_dt"),
+        F.max("_last").alias("last_ingest_dt"),
+        F.max(F.struct("_last", "_at_last")).alias("_top"),
+        F.max(F.struct("_last", amount.alias("a"))).alias("_hi"),
+        F.max(F.struct("_last", (-amount.cast("long")).alias("a"))).alias("_lo"),
     )
-    summary = versions.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("version_count"),
-        F.count_distinct("transaction_amount").alias("distinct_amounts"),
-        F.min("_ingest_dt").alias("first_ingest_dt"),
-        F.max("_ingest_dt").alias("last_ingest_dt"),
-    ).where(F.col("version_count") >= 2)
-    joined = summary.join(tied, [summary[k].eqNullSafe(tied[k]) for k in key], "left")
-    return joined.select(
-        *[summary[k] for k in key],
-        F.col("version_count").cast("long"),
-        F.col("distinct_amounts").cast("long"),
-        "first_ingest_dt", "last_ingest_dt",
-        (F.coalesce(F.col("_at_last"), F.lit(0)) >= 2).alias("latest_tied"),
+    tied = (F.col("_top._at_last") >= 2) | (F.col("_hi.a").cast("long") != -F.col("_lo.a"))
+    return per_key.where(F.col("version_count") >= 2).select(
+        *key, "version_count", "distinct_amounts", "first_ingest_dt", "last_ingest_dt",
+        F.coalesce(tied, F.lit(False)).alias("latest_tied"),
     )

@@ -93,3 +93,23 @@ def test_restated_transactions_counts_versions(spark):
     r = out[0]
     assert (r["version_count"], r["distinct_amounts"], r["latest_tied"]) == (3, 3, True)
     assert (r["first_ingest_dt"], r["last_ingest_dt"]) == (T0, T1)
+
+
+def test_restated_tie_flags(spark):
+    d = dt.date(2025, 1, 1)
+    rows = [
+        # K1: same amount at the newest arrival, versions differ in place -> tied
+        (GID17, "in", "c", "m", "s", "p1", d, "K1", 10, "f", T0),
+        (GID17, "in", "c", "m", "s", "p1", d, "K1", 12, "f", T1),
+        (GID17, "in", "c", "m", "s", "p2", d, "K1", 12, "f", T1),
+        # K2: newest arrival holds one version -> not tied
+        (GID17, "in", "c", "m", "s", "p1", d, "K2", 10, "f", T0),
+        (GID17, "in", "c", "m", "s", "p1", d, "K2", 10, "f", T1),
+        (GID17, "in", "c", "m", "s", "p2", d, "K2", 11, "f", T0),
+        # K3: two amounts at the newest arrival -> tied
+        (GID17, "in", "c", "m", "s", "p1", d, "K3", 10, "f", T1),
+        (GID17, "in", "c", "m", "s", "p1", d, "K3", 11, "f", T1),
+    ]
+    out = {r["transaction_id"]: (r["version_count"], r["distinct_amounts"], r["latest_tied"])
+           for r in upsert.restated_transactions(_fact(spark, rows)).collect()}
+    assert out == {"K1": (3, 2, True), "K2": (3, 2, False), "K3": (2, 2, True)}
