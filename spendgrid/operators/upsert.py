@@ -1,15 +1,16 @@
 """Latest version per transaction key, and audits of restated keys.
 
-The reduction is an aggregation, not a window: ``max`` over a struct led by ``_ingest_dt``
-keeps the newest version, and the remaining struct fields break ties deterministically (by
-amount, then the other columns). Spark combines it map-side before the shuffle, so a key
-holding a large share of the rows is reduced on every mapper instead of being gathered in
-one task. Null key parts group together.
+The newest version per key is picked with ``row_number() = 1`` over the key, ordered by
+``_ingest_dt`` and then, to break ties deterministically, by amount and the other columns
+(all descending, nulls last). Spark plans this as a partial ``WindowGroupLimit`` before the
+shuffle, so every mapper keeps at most one row per key: a key holding a large share of the
+rows is reduced map-side instead of being gathered in one task. Null key parts group
+together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendgrid.sources.schemas import FACT_COLUMNS, FACT_KEY
@@ -24,8 +25,9 @@ def latest_per_key(df: DataFrame, key: list[str] = FACT_KEY, sequence: str = "_i
         rest = tie_break + [c for c in rest if c not in tie_break]
     elif "transaction_amount" in rest:
         rest = ["transaction_amount"] + [c for c in rest if c != "transaction_amount"]
-    winner = F.max(F.struct(sequence, *rest)).alias("_latest")
-    return df.groupBy(*key).agg(winner).select(*key, "_latest.*").select(*columns)
+    order = [F.col(sequence).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in rest]]
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*columns)
 
 
 def restated_transactions(gated: DataFrame, key: list[str] = FACT_KEY) -> DataFrame:

@@ -48,9 +48,9 @@ def test_listing_marker_is_pushed_into_the_listing_scan(spark):
     assert "EqualTo(seq_number,001)" in scan and "Subquery subquery" in plan
 
 
-def test_latest_per_key_combines_before_the_shuffle(spark):
+def test_latest_per_key_reduces_before_the_shuffle(spark):
     plan = plan_text(JOBS["upsert_latest"](spark, data_dir("sf0.01")))
-    assert "partial_max" in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 @pytest.mark.parametrize("name", ["merchant_sales", "quality_gate", "rfm_stats_exact_median", "late_arrivals"])
