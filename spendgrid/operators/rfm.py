@@ -42,19 +42,49 @@ def with_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(MONTH, month_start("transaction_date"))
 
 
-def member_merchant_rfm(fact: DataFrame, as_of: dt.date | str | Column,
-                        run_ts: dt.datetime | str | Column | None = None) -> DataFrame:
-    """Per member, month and merchant: days since the last purchase, purchases, amount."""
-    out = (
+def member_merchant_activity(fact: DataFrame) -> DataFrame:
+    """Per member, month and merchant: last purchase date, purchases and amount.
+
+    These figures do not depend on the as-of date, so they can be kept between refreshes
+    and only the months whose fact rows changed need recomputing.
+    """
+    return (
         with_month(fact)
         .groupBy("gid", *MERCHANT_GRAIN)
         .agg(
-            F.datediff(as_date(as_of), F.max("transaction_date")).cast("int").alias("recency"),
+            F.max("transaction_date").alias("last_date"),
             F.count("transaction_id").cast("long").alias("frequency"),
             F.sum(F.col("transaction_amount").cast("long")).alias("monetary"),
         )
     )
-    return stamp(out, run_ts)
+
+
+def roll_up_activity(activity: DataFrame, grain: list[str]) -> DataFrame:
+    """Roll activity up to a coarser grain: latest date, summed purchases and amounts."""
+    return activity.groupBy("gid", *grain).agg(
+        F.max("last_date").alias("last_date"),
+        F.sum("frequency").cast("long").alias("frequency"),
+        F.sum("monetary").cast("long").alias("monetary"),
+    )
+
+
+def rfm_from_activity(activity: DataFrame, grain: list[str], as_of: dt.date | str | Column,
+                      run_ts: dt.datetime | str | Column | None = None) -> DataFrame:
+    """RFM figures from activity: recency is the days from the last purchase to ``as_of``.
+
+    A narrow projection: a new as-of date needs no pass over the fact and no shuffle.
+    """
+    return stamp(activity.select(
+        "gid", *grain,
+        F.datediff(as_date(as_of), F.col("last_date")).cast("int").alias("recency"),
+        "frequency", "monetary",
+    ), run_ts)
+
+
+def member_merchant_rfm(fact: DataFrame, as_of: dt.date | str | Column,
+                        run_ts: dt.datetime | str | Column | None = None) -> DataFrame:
+    """Per member, month and merchant: days since the last purchase, purchases, amount."""
+    return rfm_from_activity(member_merchant_activity(fact), MERCHANT_GRAIN, as_of, run_ts)
 
 
 def roll_up(member_figures: DataFrame, grain: list[str],

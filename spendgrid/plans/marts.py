@@ -1,11 +1,17 @@
-"""Mart refresh: member RFM tables first, then the marts that read them.
+"""Mart refresh: member activity, member RFM tables, then the marts that read them.
+
+Every table is grouped by transaction month and stored partitioned by month. Two activity
+tables keep, per member and month, the last purchase date, purchases and amount at merchant
+and affiliation grain; they do not depend on the as-of date. Member RFM tables are a narrow
+projection of them (recency = days from the last date to the as-of date), and the sales and
+statistics marts aggregate the member tables, one wide aggregation per grain.
 
-Every mart is grouped by transaction month, so each table is stored partitioned by month.
 A full refresh replaces every table whole. An incremental refresh compares a fingerprint of
-each fact month with the one recorded by the previous refresh and rewrites only the months
-that changed, with dynamic partition overwrite; a changed as-of date or run time, a vanished
-month or a missing record falls back to a full refresh, so the tables always equal what a
-full refresh would write.
+each fact month with the one recorded by the previous refresh: only changed months of the
+activity tables and the date range are recomputed from the fact; member tables and marts
+follow the same months, or all months when the as-of date or run time changed, in which case
+they are rebuilt from the stored activity without reading the fact. A vanished month or a
+missing table falls back to a full refresh, so the tables always equal a full refresh.
 """
 
 from __future__ import annotations
@@ -22,8 +28,9 @@ from spendgrid.operators.rfm import (
     AFFILIATION_GRAIN,
     MERCHANT_GRAIN,
     MONTH,
-    member_affiliation_rfm,
-    member_merchant_rfm,
+    member_merchant_activity,
+    rfm_from_activity,
+    roll_up_activity,
     stamp,
 )
 from spendgrid.operators.sales import add_averages, member_count, sales_summary
@@ -33,6 +40,8 @@ from spendgrid.sources.schemas import FACT_COLUMNS
 
 METRIC_TYPES = {"recency": T.IntegerType(), "frequency": T.LongType(), "monetary": T.LongType()}
 MEMBER_TABLES = ["member_merchant_rfm", "member_affiliation_rfm"]
+# As-of independent member figures kept between refreshes (last date, purchases, amount).
+ACTIVITY_TABLES = ["_member_merchant_activity", "_member_affiliation_activity"]
 STAT_TABLES = [f"{grain}_{metric}_stats" for grain in ("merchant", "affiliation")
                for metric in ("recency", "frequency", "monetary")]
 MART_TABLES = MEMBER_TABLES + ["merchant_sales", "affiliation_sales"] + STAT_TABLES + ["monthly_date_range"]
@@ -80,7 +89,7 @@ class MartStore:
         keep their task-parallel layout.
         """
         obs = observation(f"rows_{name}")
-        if name not in MEMBER_TABLES:
+        if name not in MEMBER_TABLES and name not in ACTIVITY_TABLES:
             df = df.repartition(MONTH)
         (df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -120,27 +129,46 @@ def _grain_tables(wide: DataFrame, grain: str, grain_cols: list[str], run_ts) ->
 
 
 def _refresh(spark: SparkSession, fact: DataFrame, store: MartStore, as_of, run_ts,
-             months: list | None) -> dict[str, int]:
-    """Compute and write all tables; ``months`` restricts the work to those months.
+             fact_months: list | None, rebuild_all: bool) -> dict[str, int]:
+    """Bring the tables up to date; returns the rows written per table.
 
-    Returns the rows written per table.
+    ``fact_months`` names the fact months whose rows changed (None: all of them). Only those
+    months of the activity tables and the date range are recomputed from the fact. Member
+    tables and marts follow the same months, or every month when ``rebuild_all`` (a new
+    as-of date or run time); they are then derived from the stored activity alone.
     """
-    source = fact.select(*FACT_COLUMNS)
-    if months is not None:
-        source = source.where(_fact_month_filter(months))
-    dynamic = months is not None
     written: dict[str, int] = {}
+    partial_fact = fact_months is not None
+    if partial_fact and not fact_months and not rebuild_all:
+        return written
+    source = fact.select(*FACT_COLUMNS)
+    if partial_fact:
+        source = source.where(_fact_month_filter(fact_months))
+    if not partial_fact or fact_months:
+        written[ACTIVITY_TABLES[0]] = store.write(
+            ACTIVITY_TABLES[0], member_merchant_activity(source), dynamic=partial_fact)
+        merchant_activity = store.read(ACTIVITY_TABLES[0])
+        if partial_fact:
+            merchant_activity = merchant_activity.where(_month_filter(fact_months))
+        written[ACTIVITY_TABLES[1]] = store.write(
+            ACTIVITY_TABLES[1], roll_up_activity(merchant_activity, AFFILIATION_GRAIN), dynamic=partial_fact)
+        written["monthly_date_range"] = store.write(
+            "monthly_date_range", monthly_date_range(source), dynamic=partial_fact)
+
+    scope = None if (rebuild_all or not partial_fact) else fact_months
+    dynamic = scope is not None
 
     def stored(name: str) -> DataFrame:
         df = store.read(name)
-        return df if months is None else df.where(_month_filter(months))
+        return df if scope is None else df.where(_month_filter(scope))
 
     written["member_merchant_rfm"] = store.write(
-        "member_merchant_rfm", member_merchant_rfm(source, as_of, run_ts), dynamic)
-    mm = stored("member_merchant_rfm")
+        "member_merchant_rfm", rfm_from_activity(stored(ACTIVITY_TABLES[0]), MERCHANT_GRAIN, as_of, run_ts),
+        dynamic)
     written["member_affiliation_rfm"] = store.write(
-        "member_affiliation_rfm", member_affiliation_rfm(mm, run_ts), dynamic)
-    ma = stored("member_affiliation_rfm")
+        "member_affiliation_rfm",
+        rfm_from_activity(stored(ACTIVITY_TABLES[1]), AFFILIATION_GRAIN, as_of, run_ts), dynamic)
+    mm, ma = stored("member_merchant_rfm"), stored("member_affiliation_rfm")
     for grain, figures, cols in (("merchant", mm, MERCHANT_GRAIN), ("affiliation", ma, AFFILIATION_GRAIN)):
         wide_path = store.path(f"_wide_{grain}_{uuid.uuid4().hex}")
         grain_summary(figures, cols).write.mode("overwrite").parquet(wide_path)
@@ -148,7 +176,6 @@ def _refresh(spark: SparkSession, fact: DataFrame, store: MartStore, as_of, run_
         for name, df in _grain_tables(wide, grain, cols, run_ts).items():
             written[name] = store.write(name, df, dynamic)
         _remove_own_dir(spark, wide_path)
-    written["monthly_date_range"] = store.write("monthly_date_range", monthly_date_range(source), dynamic)
     return written
 
 
@@ -164,7 +191,7 @@ def _fact_month_filter(months: list):
 def refresh_marts(spark: SparkSession, fact: DataFrame, root: str, as_of, run_ts) -> DataFrame:
     """Full refresh of the eleven tables under ``root``; returns (mart, row_count)."""
     store = MartStore(spark, root)
-    written = _refresh(spark, fact, store, as_of, run_ts, None)
+    written = _refresh(spark, fact, store, as_of, run_ts, None, rebuild_all=True)
     _write_state(spark, root, fact_fingerprint(fact), as_of, run_ts)
     return spark.createDataFrame([(n, written[n]) for n in MART_TABLES], "mart string, row_count bigint")
 
@@ -201,17 +228,15 @@ def refresh_marts_incremental(spark: SparkSession, fact: DataFrame, root: str, a
     now = fact_fingerprint(fact).collect()
     state_path = _state_path(root)
     previous = spark.read.parquet(state_path).collect() if _exists(spark, state_path) else []
-    complete = previous and all(_exists(spark, store.path(n)) for n in MART_TABLES)
-    same_params = complete and all(r["as_of"] == str(as_of) and r["run_ts"] == str(run_ts)
-                                   for r in previous)
+    complete = bool(previous) and all(_exists(spark, store.path(n)) for n in MART_TABLES + ACTIVITY_TABLES)
+    same_params = all(r["as_of"] == str(as_of) and r["run_ts"] == str(run_ts) for r in previous)
     before = {r[MONTH]: (r["rows"], r["h1"], r["h2"]) for r in previous}
     after = {r[MONTH]: (r["rows"], r["h1"], r["h2"]) for r in now}
-    if not same_params or any(m not in after for m in before):
-        _refresh(spark, fact, store, as_of, run_ts, None)
+    if not complete or any(m not in after for m in before):
+        _refresh(spark, fact, store, as_of, run_ts, None, rebuild_all=True)
     else:
         changed = [m for m, fp in after.items() if before.get(m) != fp]
-        if changed:
-            _refresh(spark, fact, store, as_of, run_ts, changed)
+        _refresh(spark, fact, store, as_of, run_ts, changed, rebuild_all=not same_params)
     schema = "transaction_month date, rows bigint, h1 string, h2 bigint"
     _write_state(spark, root, spark.createDataFrame([tuple(r) for r in now], schema), as_of, run_ts)
     return table_counts(spark, store)

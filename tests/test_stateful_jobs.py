@@ -232,3 +232,20 @@ def test_daily_job_skips_marts_when_ingestion_fails(spark, tmp_path, monkeypatch
     with pytest.raises(job.IngestionFailed):
         job.daily_member_spend(spark, landing, rules, str(tmp_path / "state"))
     assert not (tmp_path / "state" / "marts").exists()
+
+
+def test_new_as_of_date_rebuilds_from_activity_without_the_fact(spark, tmp_path):
+    base = [(G, "A", dt.date(2025, 1, 5), "T1", 10, B1), (G, "B", dt.date(2025, 2, 5), "T2", 20, B1)]
+    root = str(tmp_path / "inc")
+    marts.refresh_marts_incremental(spark, fact_rows(spark, base), root, AS_OF, RUN_TS)
+    activity = files_of(tmp_path / "inc" / marts.ACTIVITY_TABLES[0])
+    date_range = files_of(tmp_path / "inc" / "monthly_date_range")
+    new_as_of = dt.date(2026, 3, 1)
+    marts.refresh_marts_incremental(spark, fact_rows(spark, base), root, new_as_of, RUN_TS)
+    assert files_of(tmp_path / "inc" / marts.ACTIVITY_TABLES[0]) == activity
+    assert files_of(tmp_path / "inc" / "monthly_date_range") == date_range
+    full = str(tmp_path / "full")
+    marts.refresh_marts(spark, fact_rows(spark, base), full, new_as_of, RUN_TS)
+    for name in marts.MART_TABLES:
+        assert spark_rows(marts.MartStore(spark, root).read(name)) == \
+            spark_rows(marts.MartStore(spark, full).read(name)), name
