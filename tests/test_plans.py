@@ -62,3 +62,13 @@ def test_same_rows_with_ansi_off(spark, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert_same_rows(got, duck_rows(duck_for(data_dir("sf0.01")), expected_sql(name)), name)
+
+
+@pytest.mark.parametrize("name", ["late_arrivals", "member_merchant_rfm", "quality_gate_report"])
+def test_same_rows_in_another_session_time_zone(spark, name):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Taipei")
+    try:
+        got = spark_rows(JOBS[name](spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, duck_rows(duck_for(data_dir("sf0.01")), expected_sql(name)), name)
