@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendgrid.operators import activity, audits, rfm, scoring
 from spendgrid.plans.params import DEFAULT_AS_OF, DEFAULT_MIN_TRANSACTIONS
+from spendgrid.session import materialize
 from spendgrid.sources.tables import Sources
 
 
@@ -77,11 +78,17 @@ def future_dated_transactions(spark: SparkSession, source_dir: str, as_of=DEFAUL
     return audits.future_dated_transactions(_fact(spark, source_dir), as_of)
 
 
+def _trailing_year_members(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    # Scoring reads the member figures several times (counts, histograms, scoring, model
+    # fitting), so they are written once instead of being re-derived from the fact each time.
+    return materialize(scoring.trailing_year_rfm(_fact(spark, source_dir), as_of), "trailing-year-members")
+
+
 def rfm_quintile_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 over the year before the as-of date."""
-    return scoring.quintile_scores(scoring.trailing_year_rfm(_fact(spark, source_dir), as_of))
+    return scoring.quintile_scores(_trailing_year_members(spark, source_dir, as_of))
 
 
 def rfm_kmeans_segments(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 4) -> DataFrame:
     """Spending segments from k-means over scaled trailing-year RFM values."""
-    return scoring.kmeans_segments(scoring.trailing_year_rfm(_fact(spark, source_dir), as_of), k=k)
+    return scoring.kmeans_segments(_trailing_year_members(spark, source_dir, as_of), k=k)
