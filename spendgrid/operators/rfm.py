@@ -43,7 +43,7 @@ def with_month(fact: DataFrame) -> DataFrame:
 
 
 def member_merchant_activity(fact: DataFrame) -> DataFrame:
-    """Per member, month and merchant: last purchase date, purchases and amount.
+    """Per member, month and merchant: first and last purchase date, purchases and amount.
 
     These figures do not depend on the as-of date, so they can be kept between refreshes
     and only the months whose fact rows changed need recomputing.
@@ -52,6 +52,7 @@ def member_merchant_activity(fact: DataFrame) -> DataFrame:
         with_month(fact)
         .groupBy("gid", *MERCHANT_GRAIN)
         .agg(
+            F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
             F.count("transaction_id").cast("long").alias("frequency"),
             F.sum(F.col("transaction_amount").cast("long")).alias("monetary"),
@@ -60,14 +61,21 @@ def member_merchant_activity(fact: DataFrame) -> DataFrame:
 
 
 def roll_up_activity(activity: DataFrame, grain: list[str]) -> DataFrame:
-    """Roll activity up to a coarser grain: latest date, summed purchases and amounts."""
+    """Roll activity up to a coarser grain: date span, summed purchases and amounts."""
     return activity.groupBy("gid", *grain).agg(
+        F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.sum("frequency").cast("long").alias("frequency"),
         F.sum("monetary").cast("long").alias("monetary"),
     )
 
 
+def date_range_from_activity(activity: DataFrame) -> DataFrame:
+    """First and last transaction date per month, from activity instead of the fact."""
+    return activity.groupBy(MONTH).agg(F.min("first_date").alias("start_date"),
+                                       F.max("last_date").alias("end_date"))
+
+
 def rfm_from_activity(activity: DataFrame, grain: list[str], as_of: dt.date | str | Column,
                       run_ts: dt.datetime | str | Column | None = None) -> DataFrame:
     """RFM figures from activity: recency is the days from the last purchase to ``as_of``.

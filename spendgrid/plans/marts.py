@@ -1,14 +1,15 @@
 """Mart refresh: member activity, member RFM tables, then the marts that read them.
 
 Every table is grouped by transaction month and stored partitioned by month. Two activity
-tables keep, per member and month, the last purchase date, purchases and amount at merchant
-and affiliation grain; they do not depend on the as-of date. Member RFM tables are a narrow
+tables keep, per member and month, the first and last purchase date, purchases and amount at
+merchant and affiliation grain; they do not depend on the as-of date. Member RFM tables are a narrow
 projection of them (recency = days from the last date to the as-of date), and the sales and
 statistics marts aggregate the member tables, one wide aggregation per grain.
 
 A full refresh replaces every table whole. An incremental refresh compares a fingerprint of
 each fact month with the one recorded by the previous refresh: only changed months of the
-activity tables and the date range are recomputed from the fact; member tables and marts
+activity tables (and of the date range, derived from them) are recomputed from the fact;
+member tables and marts
 follow the same months, or all months when the as-of date or run time changed, in which case
 they are rebuilt from the stored activity without reading the fact. A vanished month or a
 missing table falls back to a full refresh, so the tables always equal a full refresh.
@@ -28,13 +29,14 @@ from spendgrid.operators.rfm import (
     AFFILIATION_GRAIN,
     MERCHANT_GRAIN,
     MONTH,
+    date_range_from_activity,
     member_merchant_activity,
     rfm_from_activity,
     roll_up_activity,
     stamp,
 )
 from spendgrid.operators.sales import add_averages, member_count, sales_summary
-from spendgrid.operators.stats import MEDIAN_ACCURACY, metric_stats, monthly_date_range, truncated_mean
+from spendgrid.operators.stats import MEDIAN_ACCURACY, metric_stats, truncated_mean
 from spendgrid.plans.fact_store import _exists, _month_filter, _remove_own_dir
 from spendgrid.sources.schemas import FACT_COLUMNS
 
@@ -133,7 +135,8 @@ def _refresh(spark: SparkSession, fact: DataFrame, store: MartStore, as_of, run_
     """Bring the tables up to date; returns the rows written per table.
 
     ``fact_months`` names the fact months whose rows changed (None: all of them). Only those
-    months of the activity tables and the date range are recomputed from the fact. Member
+    months of the activity tables are recomputed from the fact (one pass), and the date
+    range of those months is derived from the activity. Member
     tables and marts follow the same months, or every month when ``rebuild_all`` (a new
     as-of date or run time); they are then derived from the stored activity alone.
     """
@@ -153,7 +156,7 @@ def _refresh(spark: SparkSession, fact: DataFrame, store: MartStore, as_of, run_
         written[ACTIVITY_TABLES[1]] = store.write(
             ACTIVITY_TABLES[1], roll_up_activity(merchant_activity, AFFILIATION_GRAIN), dynamic=partial_fact)
         written["monthly_date_range"] = store.write(
-            "monthly_date_range", monthly_date_range(source), dynamic=partial_fact)
+            "monthly_date_range", date_range_from_activity(merchant_activity), dynamic=partial_fact)
 
     scope = None if (rebuild_all or not partial_fact) else fact_months
     dynamic = scope is not None
