@@ -25,6 +25,7 @@ thousand; larger partitions keep the number of folders a reader must list in che
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import math
 import uuid
 from collections import defaultdict
@@ -180,6 +181,20 @@ class FactStore:
     def _stored(self) -> DataFrame | None:
         return self.spark.read.schema(STORED).parquet(self.table_path) if self.exists() else None
 
+    def month_fingerprints(self) -> dict[dt.date | None, str]:
+        """Month -> digest of the names of its data files, from the file listing only.
+
+        Every write gives its files new names, so a month's digest changes exactly when one
+        of its partitions was rewritten; no data is read.
+        """
+        stored = self._stored()
+        names: dict[dt.date | None, list[str]] = defaultdict(list)
+        for f in ([] if stored is None else stored.inputFiles()):
+            parts = _touched_partitions([f])
+            if parts:
+                names[next(iter(parts))[0]].append(f.rsplit("/", 1)[-1])
+        return {m: hashlib.sha256("\n".join(sorted(v)).encode()).hexdigest() for m, v in names.items()}
+
     def read(self) -> DataFrame:
         """The stored fact with its eleven columns (empty if nothing was written yet)."""
         stored = self._stored()

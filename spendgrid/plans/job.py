@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.plans.fact_store import FactStore
-from spendgrid.plans.marts import refresh_marts
+from spendgrid.plans.marts import refresh_marts_incremental
 from spendgrid.plans.params import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from spendgrid.streaming.incremental import Landing, incremental_ingest
 
@@ -20,8 +20,11 @@ def daily_member_spend(spark: SparkSession, landing: Landing, rules: DataFrame,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest pending batches into the fact under ``state_root``, then refresh all marts.
 
-    ``state_root`` holds the fact, the stream checkpoint, gate metrics and the marts. Returns
-    one row per written table: ``fact`` and each mart with its row count.
+    ``state_root`` holds the fact, the stream checkpoint, gate metrics and the marts. The
+    marts are refreshed incrementally: the fact store's file listing tells which months the
+    ingestion rewrote, so only those months are recomputed from the fact, and a new as-of
+    date rebuilds the rest from stored member activity. The tables equal a full refresh.
+    Returns one row per table: ``fact`` and each mart with its row count.
     """
     root = state_root.rstrip("/")
     store = FactStore(spark, f"{root}/fact_store")
@@ -31,6 +34,7 @@ def daily_member_spend(spark: SparkSession, landing: Landing, rules: DataFrame,
     except Exception as exc:
         raise IngestionFailed(str(exc)) from exc
     fact = store.read()
-    marts = refresh_marts(spark, fact, f"{root}/marts", as_of, run_ts)
+    marts = refresh_marts_incremental(spark, fact, f"{root}/marts", as_of, run_ts,
+                                      fingerprints=store.month_fingerprints())
     fact_count = spark.createDataFrame([("fact", fact.count())], "table_name string, row_count bigint")
     return fact_count.unionByName(marts.select(F.col("mart").alias("table_name"), "row_count"))

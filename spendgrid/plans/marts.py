@@ -195,7 +195,7 @@ def refresh_marts(spark: SparkSession, fact: DataFrame, root: str, as_of, run_ts
     """Full refresh of the eleven tables under ``root``; returns (mart, row_count)."""
     store = MartStore(spark, root)
     written = _refresh(spark, fact, store, as_of, run_ts, None, rebuild_all=True)
-    _write_state(spark, root, fact_fingerprint(fact), as_of, run_ts)
+    _write_state(spark, root, scanned_fingerprints(fact), as_of, run_ts)
     return spark.createDataFrame([(n, written[n]) for n in MART_TABLES], "mart string, row_count bigint")
 
 
@@ -214,32 +214,41 @@ def fact_fingerprint(fact: DataFrame) -> DataFrame:
     )
 
 
+def scanned_fingerprints(fact: DataFrame) -> dict:
+    """Month -> fingerprint of its rows, from one aggregation pass over the fact."""
+    return {r[MONTH]: f"{r['rows']}:{r['h1']}:{r['h2']}" for r in fact_fingerprint(fact).collect()}
+
+
 def _state_path(root: str) -> str:
     return f"{root.rstrip('/')}/_refresh_state"
 
 
-def _write_state(spark: SparkSession, root: str, fingerprint: DataFrame, as_of, run_ts) -> None:
-    (fingerprint.withColumn("as_of", F.lit(str(as_of))).withColumn("run_ts", F.lit(str(run_ts)))
+def _write_state(spark: SparkSession, root: str, fingerprints: dict, as_of, run_ts) -> None:
+    rows = [(m, fp, str(as_of), str(run_ts)) for m, fp in fingerprints.items()]
+    (spark.createDataFrame(rows, "transaction_month date, fp string, as_of string, run_ts string")
      .coalesce(1).write.mode("overwrite").parquet(_state_path(root)))
 
 
 def refresh_marts_incremental(spark: SparkSession, fact: DataFrame, root: str, as_of,
-                              run_ts) -> DataFrame:
+                              run_ts, fingerprints: dict | None = None) -> DataFrame:
     """Bring the tables under ``root`` to what a full refresh would write, rewriting only
-    the months whose fact rows changed since the previous refresh."""
+    the months whose fact rows changed since the previous refresh.
+
+    ``fingerprints`` (month -> string) tells which months changed; by default they are
+    computed from the rows in one pass. A fact kept in a ``FactStore`` can supply them from
+    its file listing instead (``FactStore.month_fingerprints``), with no pass over the data.
+    """
     store = MartStore(spark, root)
-    now = fact_fingerprint(fact).collect()
+    after = scanned_fingerprints(fact) if fingerprints is None else dict(fingerprints)
     state_path = _state_path(root)
     previous = spark.read.parquet(state_path).collect() if _exists(spark, state_path) else []
     complete = bool(previous) and all(_exists(spark, store.path(n)) for n in MART_TABLES + ACTIVITY_TABLES)
     same_params = all(r["as_of"] == str(as_of) and r["run_ts"] == str(run_ts) for r in previous)
-    before = {r[MONTH]: (r["rows"], r["h1"], r["h2"]) for r in previous}
-    after = {r[MONTH]: (r["rows"], r["h1"], r["h2"]) for r in now}
+    before = {r[MONTH]: r["fp"] for r in previous}
     if not complete or any(m not in after for m in before):
         _refresh(spark, fact, store, as_of, run_ts, None, rebuild_all=True)
     else:
         changed = [m for m, fp in after.items() if before.get(m) != fp]
         _refresh(spark, fact, store, as_of, run_ts, changed, rebuild_all=not same_params)
-    schema = "transaction_month date, rows bigint, h1 string, h2 bigint"
-    _write_state(spark, root, spark.createDataFrame([tuple(r) for r in now], schema), as_of, run_ts)
+    _write_state(spark, root, after, as_of, run_ts)
     return table_counts(spark, store)

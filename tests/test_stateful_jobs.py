@@ -249,3 +249,38 @@ def test_new_as_of_date_rebuilds_from_activity_without_the_fact(spark, tmp_path)
     for name in marts.MART_TABLES:
         assert spark_rows(marts.MartStore(spark, root).read(name)) == \
             spark_rows(marts.MartStore(spark, full).read(name)), name
+
+
+def test_store_fingerprints_change_only_for_rewritten_months(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path / "store"))
+    store.initialize(fact_rows(spark, [(G, "A", dt.date(2025, 1, 5), "T1", 10, B1),
+                                       (G, "A", dt.date(2025, 2, 5), "T2", 20, B1)]))
+    before = store.month_fingerprints()
+    store.upsert(fact_rows(spark, [(G, "A", dt.date(2025, 2, 5), "T2", 21, B2)]))
+    after = store.month_fingerprints()
+    assert before[dt.date(2025, 1, 1)] == after[dt.date(2025, 1, 1)]
+    assert before[dt.date(2025, 2, 1)] != after[dt.date(2025, 2, 1)]
+    root = str(tmp_path / "marts")
+    marts.refresh_marts_incremental(spark, store.read(), root, AS_OF, RUN_TS, fingerprints=before)
+    counts = marts.refresh_marts_incremental(spark, store.read(), root, AS_OF, RUN_TS, fingerprints=after)
+    full = marts.refresh_marts(spark, store.read(), str(tmp_path / "full"), AS_OF, RUN_TS)
+    assert spark_rows(counts) == spark_rows(full)
+    for name in marts.MART_TABLES:
+        assert spark_rows(marts.MartStore(spark, root).read(name)) == \
+            spark_rows(marts.MartStore(spark, str(tmp_path / "full")).read(name)), name
+
+
+def test_daily_job_rerun_without_new_data_changes_nothing(spark, tmp_path):
+    from spendgrid.plans.job import daily_member_spend
+
+    for i, b in enumerate(BATCHES):
+        _land_batch(spark, tmp_path / "landing", i, **b)
+    landing = Landing(str(tmp_path / "landing/till"), str(tmp_path / "landing/invoices"),
+                      str(tmp_path / "landing/lines"))
+    rules = spark.createDataFrame(RULE_ROWS, RULES)
+    state = str(tmp_path / "state")
+    first = spark_rows(daily_member_spend(spark, landing, rules, state))
+    marts_files = files_of(tmp_path / "state" / "marts" / "merchant_sales")
+    second = spark_rows(daily_member_spend(spark, landing, rules, state))
+    assert first == second
+    assert files_of(tmp_path / "state" / "marts" / "merchant_sales") == marts_files
