@@ -136,9 +136,9 @@ def _refresh(spark: SparkSession, fact: DataFrame, store: MartStore, as_of, run_
 
     ``fact_months`` names the fact months whose rows changed (None: all of them). Only those
     months of the activity tables are recomputed from the fact (one pass), and the date
-    range of those months is derived from the activity. Member
-    tables and marts follow the same months, or every month when ``rebuild_all`` (a new
-    as-of date or run time); they are then derived from the stored activity alone.
+    range of those months is derived from the activity. Member tables and marts follow the
+    same months, or every month when ``rebuild_all`` (a new as-of date or run time); they
+    are then derived from the stored activity alone.
     """
     written: dict[str, int] = {}
     partial_fact = fact_months is not None
