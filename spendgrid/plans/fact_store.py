@@ -15,6 +15,9 @@ moves between partitions, and each partition can be recomputed on its own:
 A daily batch touches all buckets of the current months but only a few buckets of the old
 months its late rows fall into, so late data costs a fraction of a month, not a month.
 Every step is deterministic, so re-running a batch after a failure gives the same fact.
+A staging folder that Spark committed (it holds the ``_SUCCESS`` marker) has the complete new
+content of its partitions; if the process dies while copying it over the fact, the store
+re-applies it before its next read or upsert and marks it ``_APPLIED``.
 
 The bucket count is fixed when the store is created and kept in its ``_layout`` record. By
 default it is sized from the input: total input bytes per month divided by a target
@@ -168,9 +171,40 @@ class FactStore:
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
          .partitionBy(MONTH, BUCKET).parquet(path))
 
+    def _staging_dirs(self, applied: bool) -> list[str]:
+        """Committed staging folders, oldest first; with ``applied`` false only unapplied ones."""
+        hpath, fs = _hadoop_path(self.spark, f"{self.path}/_staging")
+        if not fs.exists(hpath):
+            return []
+        found = []
+        for status in fs.listStatus(hpath):
+            path = status.getPath().toString()
+            if not status.isDirectory() or not _exists(self.spark, f"{path}/_SUCCESS"):
+                continue
+            if applied or not _exists(self.spark, f"{path}/_APPLIED"):
+                found.append((status.getModificationTime(), path))
+        return [p for _, p in sorted(found)]
+
+    def _mark_applied(self, staging: str) -> None:
+        hpath, fs = _hadoop_path(self.spark, f"{staging}/_APPLIED")
+        fs.create(hpath, True).close()
+
+    def _apply(self, staging: str) -> None:
+        self._write(self.spark.read.schema(STORED).parquet(staging), self.table_path, dynamic=True)
+
+    def recover(self) -> int:
+        """Finish copies interrupted by a crash; returns how many staging folders were applied."""
+        pending = self._staging_dirs(applied=False)
+        for staging in pending:
+            self._apply(staging)
+            self._mark_applied(staging)
+        return len(pending)
+
     def initialize(self, fact: DataFrame, reduce: bool = True) -> None:
         """Replace the whole store with ``fact``, reduced to the latest row per key unless
         ``reduce`` is false (for input already keyed)."""
+        for leftover in self._staging_dirs(applied=False):
+            self._mark_applied(leftover)
         rows = fact.select(*FACT_COLUMNS)
         if self._buckets is None:
             self._buckets = choose_buckets(self.spark, rows)
@@ -197,6 +231,7 @@ class FactStore:
 
     def read(self) -> DataFrame:
         """The stored fact with its eleven columns (empty if nothing was written yet)."""
+        self.recover()
         stored = self._stored()
         return self.spark.createDataFrame([], FACT) if stored is None else stored.select(*FACT_COLUMNS)
 
@@ -207,6 +242,7 @@ class FactStore:
         read and transformed in a single pass, and the merge reads them back.
         """
         run = uuid.uuid4().hex
+        self.recover()
         if not _exists(self.spark, self.layout_path):
             self._record_layout()
         incoming_path = f"{self.path}/_incoming/{run}"
@@ -225,7 +261,7 @@ class FactStore:
                 .repartition(MONTH, BUCKET)
             staging = f"{self.path}/_staging/{run}"
             self._write(merged, staging, dynamic=False)
-            self._write(self.spark.read.schema(STORED).parquet(staging), self.table_path, dynamic=True)
+            self._apply(staging)
             _remove_own_dir(self.spark, staging)
         _remove_own_dir(self.spark, incoming_path)
         months = {m for m, _ in parts}

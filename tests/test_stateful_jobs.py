@@ -284,3 +284,22 @@ def test_daily_job_rerun_without_new_data_changes_nothing(spark, tmp_path):
     second = spark_rows(daily_member_spend(spark, landing, rules, state))
     assert first == second
     assert files_of(tmp_path / "state" / "marts" / "merchant_sales") == marts_files
+
+
+def test_interrupted_copy_is_finished_on_next_read(spark, tmp_path, monkeypatch):
+    store = FactStore(spark, str(tmp_path / "store"))
+    store.initialize(fact_rows(spark, [(G, "A", dt.date(2025, 1, 5), "T1", 10, B1),
+                                       (G, "A", dt.date(2025, 2, 5), "T2", 20, B1)]))
+    original = FactStore._apply
+
+    def crash(self, staging):
+        raise RuntimeError("simulated driver crash during the copy")
+
+    monkeypatch.setattr(FactStore, "_apply", crash)
+    with pytest.raises(RuntimeError):
+        store.upsert(fact_rows(spark, [(G, "A", dt.date(2025, 2, 5), "T2", 21, B2)]))
+    monkeypatch.setattr(FactStore, "_apply", original)
+    reopened = FactStore(spark, str(tmp_path / "store"))
+    got = {r["transaction_id"]: r["transaction_amount"] for r in reopened.read().collect()}
+    assert got == {"T1": 10, "T2": 21}
+    assert reopened.recover() == 0
