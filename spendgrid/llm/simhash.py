@@ -79,7 +79,7 @@ def _signed(mask: int) -> int:
 def bucket_links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Links that connect what is connected within a bucket: each fingerprint with the smallest
     of its connected part, so their number stays below the number of fingerprints."""
-    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= distance
+    near = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= distance
     part = np.arange(len(prints))
     while True:
         lowest = np.where(near, part[None, :], len(prints)).min(axis=1)

@@ -76,7 +76,7 @@ def test_links_connect_what_all_near_pairs_connect(spark, bucket_size):
     prints = {rng.getrandbits(64) - 2**63 for _ in range(5)}
     for p in list(prints):
         for _ in range(25):
-            p ^= sum(1 << b for b in rng.sample(range(6), rng.randint(1, 4)))
+            p ^= sum(1 << b for b in rng.sample(range(6), rng.randint(1, 4))) - 2**63 * rng.randint(0, 1)
             prints.add(p)
     df = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
     links = [(r.a, r.b) for r in simhash.fingerprint_links(df, 3, bucket_size).collect()]
