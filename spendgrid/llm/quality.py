@@ -21,9 +21,9 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 #: What rules may test, made from the statistics.
 FEATURES = {
     "n_words": "n_words",
-    "mean_word_chars": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "repeated_share": "n_repeat_words / n_words",
+    "mean_word_chars": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "repeated_share": "try_divide(n_repeat_words, n_words)",
     "n_dup_lines": "n_dup_lines",
 }
 

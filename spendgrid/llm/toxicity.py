@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,20 +71,19 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-self.bias - sum(self.weights[f] for f in sorted(known)))))
 
 
-def train(features: list[list[int]], labels: np.ndarray, swaps: list[tuple[list[int], list[int]]], size: int,
+#: Sparse rows: the number of the row and of the feature for every feature that is there.
+Sparse = tuple[np.ndarray, np.ndarray]
+
+
+def train(features: Sparse, labels: np.ndarray, removed: Sparse, added: Sparse, swaps: int, size: int,
           fairness: float, ridge: float = 1e-3, steps: int = 600) -> tuple[np.ndarray, float]:
-    """Logistic regression over sparse rows of feature numbers, by gradient descent (Adam).
+    """Logistic regression over ``size`` features, by gradient descent (Adam).
 
-    ``swaps`` has the features that each swap takes out and puts in. The loss is the mean log
-    loss with both classes weighing the same, plus ``fairness`` times the mean squared change
-    of the score's logit over all swaps, plus ``ridge`` times the squared weights.
+    ``removed`` and ``added`` have what each of ``swaps`` swaps takes out and puts in. The loss
+    is the mean log loss with both classes weighing the same, plus ``fairness`` times the mean
+    squared change of the score's logit over all swaps, plus ``ridge`` times the squared weights.
     """
-    def flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        return (np.repeat(np.arange(len(rows)), np.array([len(r) for r in rows], np.int64)),
-                np.fromiter((f for r in rows for f in r), np.int64))
-
-    row, column = flat(features)
-    (out_row, out_column), (in_row, in_column) = (flat([s[k] for s in swaps]) for k in (0, 1))
+    (row, column), (out_row, out_column), (in_row, in_column) = features, removed, added
     toxic = labels == 1
     balance = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
     weights = np.zeros(size + 1)  # the bias is last
@@ -92,8 +93,8 @@ def train(features: list[list[int]], labels: np.ndarray, swaps: list[tuple[list[
         error = balance * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic)
         gradient = np.append(np.bincount(column, error[row], size) + ridge * weights[:-1], error.sum())
         if swaps:
-            change = (np.bincount(in_row, weights[in_column], len(swaps))
-                      - np.bincount(out_row, weights[out_column], len(swaps))) * 2 * fairness / len(swaps)
+            change = (np.bincount(in_row, weights[in_column], swaps)
+                      - np.bincount(out_row, weights[out_column], swaps)) * 2 * fairness / swaps
             gradient[:-1] += np.bincount(in_column, change[in_row], size) - np.bincount(out_column, change[out_row], size)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
@@ -144,14 +145,18 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
             out.append((own, [sorted({*own} - {*o}) for o in others], [sorted({*o} - {*own}) for o in others]))
         return pd.DataFrame(out, columns=["features", "removed", "added"])
 
-    encoded = sample.select("label", encode("text").alias("e")).select("label", "e.*").collect()
-    encoded.sort(key=lambda r: (r["label"], r["features"]))
-    swaps = [pair for r in encoded for pair in zip(r["removed"], r["added"])]
-    weights, bias = train([r["features"] for r in encoded], np.array([r["label"] for r in encoded]), swaps,
-                          len(names), fairness)
+    encoded = (sample.select("label", F.xxhash64("text").alias("order"), encode("text").alias("e"))
+               .select("order", "label", "e.*").orderBy("order", "label").toArrow().combine_chunks())
+    removed, added = (pc.list_flatten(encoded[c]) for c in ("removed", "added"))
+    weights, bias = train(_sparse(encoded["features"]), encoded["label"].to_numpy(), _sparse(removed), _sparse(added),
+                          len(removed), len(names), fairness)
     return ToxicityModel(dict(zip(names, weights.tolist())), bias)
 
 
+def _sparse(rows: pa.ChunkedArray) -> Sparse:
+    return (pc.list_parent_indices(rows).to_numpy().astype(np.int64), pc.list_flatten(rows).to_numpy().astype(np.int64))
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``toxicity`` added: 0 to 1, higher for texts that are likelier toxic. Null
     texts are scored like empty ones."""
