@@ -41,7 +41,7 @@ def test_long_passages_stay_in_the_first_document_only(spark):
     own = {i: [prose(rng, 40), prose(rng, 40)] for i in range(30)}
     rows = []
     for i, (before, after) in own.items():
-        passage, between = passages[i % 3], " " if i % 2 else "\n"
+        passage, between = passages[i % 3], " " if i > 2 and i % 2 else "\n"
         rows.append((i, between.join([before, passage, after])))
     rows.append((30, prose(rng, 200)))
     found = dict(cleaned(spark, rows))
