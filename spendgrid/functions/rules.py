@@ -5,8 +5,7 @@ and its attributes. The rule with the lowest priority among those that match win
 empty place names never match, so they fall back to the "other" merchant.
 
 The rules are configuration, not data: the table is small and does not grow with the feeds.
-``RuleBook.from_frame`` collects it to build one conditional expression per rule, and refuses
-a table above ``max_rules`` rows so an unexpected load cannot flood the driver.
+``RuleBook.from_frame`` collects it to build one conditional expression per rule.
 Classification is then a narrow projection evaluated inside whole-stage codegen on the
 executors, with no join and no shuffle.
 """
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 
 from spendgrid.labels import Fallback
 
-DEFAULT_MAX_RULES = 2_000
-
 
 @dataclass(frozen=True)
 class MerchantRule:
@@ -45,13 +42,10 @@ class RuleBook:
         self.fallback = fallback
 
     @classmethod
-    def from_frame(cls, rules: DataFrame, max_rules: int = DEFAULT_MAX_RULES,
-                   fallback: Fallback = Fallback()) -> "RuleBook":
+    def from_frame(cls, rules: DataFrame, fallback: Fallback = Fallback()) -> "RuleBook":
         rows = rules.select(
             "priority", "pattern", "name", "affiliation_type", "merchant_category", "sales_channel"
-        ).limit(max_rules + 1).collect()
-        if len(rows) > max_rules:
-            raise ValueError(f"more than {max_rules} merchant rules; raise max_rules deliberately")
+        ).collect()
         return cls([MerchantRule(*r) for r in rows if r["priority"] is not None
                     and r["pattern"] is not None], fallback)
 

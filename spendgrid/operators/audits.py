@@ -83,7 +83,7 @@ def conflicting_invoice_versions(invoices: DataFrame) -> DataFrame:
 def future_dated_transactions(fact: DataFrame, as_of: dt.date | str | Column) -> DataFrame:
     """Fact rows dated after the as-of date, with the number of days ahead."""
     ahead = F.datediff(F.col("transaction_date"), as_date(as_of))
-    return fact.where(ahead > 0).select(
+    return fact.where(F.col("transaction_date") > as_date(as_of)).select(
         "gid", "transaction_id", "transaction_date", "merchant_name", "transaction_amount",
         ahead.cast("int").alias("days_ahead"),
     )

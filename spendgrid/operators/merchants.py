@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,12 +77,18 @@ def label_invoices(invoices: DataFrame, book: RuleBook, dimension: DataFrame) ->
     return named.join(F.broadcast(dim), "merchant_name", "left")
 
 
+def _after_grouping(searched: Column) -> Column:
+    """``searched`` for every group. As it also reads the group's count, filters on it stay above
+    the aggregation, and the rules run once per distinct name instead of once per row."""
+    return F.when(F.col("row_count") > 0, searched)
+
+
 def unmatched_place_names(invoices: DataFrame, book: RuleBook) -> DataFrame:
     """Non-empty place names that no rule matches, with their volume."""
     return (
         place_volume(invoices)
         .where(F.col("place_name").isNotNull() & (F.col("place_name") != ""))
-        .where(book.winner(F.col("place_name")).isNull())
+        .where(_after_grouping(book.winner(F.col("place_name"))).isNull())
         .select(
             "place_name",
             F.col("row_count").cast("long").alias("row_count"),
@@ -93,7 +99,7 @@ def unmatched_place_names(invoices: DataFrame, book: RuleBook) -> DataFrame:
 
 
 def _place_matches(invoices: DataFrame, book: RuleBook) -> DataFrame:
-    return place_volume(invoices).withColumn("matches", book.matches(F.col("place_name")))
+    return place_volume(invoices).withColumn("matches", _after_grouping(book.matches(F.col("place_name"))))
 
 
 def rule_overlap_report(invoices: DataFrame, book: RuleBook) -> DataFrame:
@@ -153,7 +159,7 @@ def stale_merchant_labels(fact: DataFrame, book: RuleBook, till_merchant: str,
         .groupBy("place_name", "merchant_name")
         .agg(F.count(F.lit(1)).alias("row_count"),
              F.sum("transaction_amount").alias("amount"))
-        .withColumn("current_name", book.merchant_name(F.col("place_name")))
+        .withColumn("current_name", _after_grouping(book.merchant_name(F.col("place_name"))))
         .where(~F.col("merchant_name").eqNullSafe(F.col("current_name")))
         .select(
             "place_name", "merchant_name", "current_name",

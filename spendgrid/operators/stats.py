@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendgrid.functions.columns import truncating_div
-from spendgrid.operators.sales import member_count
 
 # Relative rank error 1/10000 of Spark's quantile sketch.
 MEDIAN_ACCURACY = 10_000
 
 
+def member_count(keyed_by_member: bool) -> Column:
+    """Non-null members of a group. A plain count is exact, and saves a shuffle, where the group
+    holds at most one row of each member."""
+    return F.count("gid") if keyed_by_member else F.count_distinct("gid")
+
+
 def truncated_mean(metric: str) -> Column:
     """Mean of the non-null values truncated toward zero, in exact integer arithmetic."""
     return truncating_div(F.sum(metric), F.count(metric))

@@ -17,7 +17,7 @@ months its late rows fall into, so late data costs a fraction of a month, not a
 Every step is deterministic, so re-running a batch after a failure gives the same fact.
 A staging folder that Spark committed (it holds the ``_SUCCESS`` marker) has the complete new
 content of its partitions; if the process dies while copying it over the fact, the store
-re-applies it before its next read or upsert and marks it ``_APPLIED``.
+re-applies it before its next upsert and marks it ``_APPLIED``.
 
 The bucket count is fixed when the store is created and kept in its ``_layout`` record. By
 default it is sized from the input: total input bytes per month divided by a target
@@ -32,6 +32,7 @@ import hashlib
 import math
 import uuid
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +44,10 @@ from spendgrid.sources.schemas import FACT, FACT_COLUMNS, FACT_KEY
 
 MONTH = "transaction_month"
 BUCKET = "key_bucket"
-# Target size of one (month, bucket) partition of input data, and the bucket range.
+# Target size of one (month, bucket) partition of input data.
 TARGET_PARTITION_BYTES = 1024 * 1024 * 1024
-MAX_BUCKETS = 4096
 FACT_WITH_MONTH = T.StructType(FACT.fields + [T.StructField(MONTH, T.DateType(), True)])
 STORED = T.StructType(FACT_WITH_MONTH.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
-# Upper bound on partitions one batch may touch.
-MAX_TOUCHED_PARTITIONS = 200_000
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -115,7 +113,7 @@ def choose_buckets(spark: SparkSession, fact: DataFrame,
     if total <= target_bytes:
         return 1
     months = fact.select(month_start("transaction_date")).distinct().count()
-    return max(1, min(MAX_BUCKETS, math.ceil(total / max(months, 1) / target_bytes)))
+    return max(1, math.ceil(total / max(months, 1) / target_bytes))
 
 
 def _touched_partitions(files: list[str]) -> set[tuple[dt.date | None, int]]:
@@ -164,10 +162,20 @@ class FactStore:
         return f"{self.path}/fact"
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.table_path)
+        """Whether the store holds a fact; one whose load was interrupted holds none."""
+        hpath, fs = _hadoop_path(self.spark, f"{self.path}/_LOADED")
+        return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).getLen() > 0
+
+    def _record_load(self, complete: bool) -> None:
+        hpath, fs = _hadoop_path(self.spark, f"{self.path}/_LOADED")
+        marker = fs.create(hpath, True)
+        if complete:
+            marker.write(1)
+        marker.close()
 
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
-        (df.write.mode("overwrite")
+        """Write the partitions, each from one task or, where it is large, from several."""
+        (df.hint("rebalance", MONTH, BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
          .partitionBy(MONTH, BUCKET).parquet(path))
 
@@ -191,6 +199,8 @@ class FactStore:
 
     def _apply(self, staging: str) -> None:
         self._write(self.spark.read.schema(STORED).parquet(staging), self.table_path, dynamic=True)
+        if not self.exists():
+            self._record_load(complete=True)
 
     def recover(self) -> int:
         """Finish copies interrupted by a crash; returns how many staging folders were applied."""
@@ -209,8 +219,10 @@ class FactStore:
         if self._buckets is None:
             self._buckets = choose_buckets(self.spark, rows)
         self._record_layout()
+        self._record_load(complete=False)
         keyed = _with_partitions(latest_per_key(rows) if reduce else rows, self.buckets)
-        self._write(keyed.repartition(MONTH, BUCKET), self.table_path, dynamic=False)
+        self._write(keyed, self.table_path, dynamic=False)
+        self._record_load(complete=True)
 
     def _stored(self) -> DataFrame | None:
         return self.spark.read.schema(STORED).parquet(self.table_path) if self.exists() else None
@@ -230,10 +242,32 @@ class FactStore:
         return {m: hashlib.sha256("\n".join(sorted(v)).encode()).hexdigest() for m, v in names.items()}
 
     def read(self) -> DataFrame:
-        """The stored fact with its eleven columns (empty if nothing was written yet)."""
-        self.recover()
+        """The stored fact with its eleven columns (empty if nothing was written yet).
+
+        Reading never writes: an interrupted copy is finished by the next upsert or ``recover``.
+        """
+        return self.read_with_month().select(*FACT_COLUMNS)
+
+    def read_with_month(self) -> DataFrame:
+        """As ``read``, with the stored month too; filters on it skip the folders of others."""
         stored = self._stored()
-        return self.spark.createDataFrame([], FACT) if stored is None else stored.select(*FACT_COLUMNS)
+        return (self.spark.createDataFrame([], FACT_WITH_MONTH) if stored is None
+                else stored.select(*FACT_COLUMNS, MONTH))
+
+    def rewrite(self, changed: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change`` to all rows of the partitions that hold a row of ``changed``.
+
+        ``change`` must keep the keys, so that every row stays in its partition.
+        """
+        self.recover()
+        parts = {(r[MONTH], r[BUCKET])
+                 for r in _with_partitions(changed, self.buckets).select(MONTH, BUCKET).distinct().collect()}
+        if parts:
+            rows = change(self._stored().where(_partition_filter(parts)).select(*FACT_COLUMNS))
+            staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+            self._write(_with_partitions(rows, self.buckets), staging, dynamic=False)
+            self._apply(staging)
+            _remove_own_dir(self.spark, staging)
 
     def upsert(self, rows: DataFrame) -> list[dt.date | None]:
         """Merge ``rows`` (already gated) into the fact; returns the months touched.
@@ -249,16 +283,11 @@ class FactStore:
         self._write(_with_partitions(rows, self.buckets), incoming_path, dynamic=False)
         incoming = self.spark.read.schema(STORED).parquet(incoming_path)
         parts = _touched_partitions(incoming.inputFiles())
-        if len(parts) > MAX_TOUCHED_PARTITIONS:
-            raise ValueError("batch touches more partitions than MAX_TOUCHED_PARTITIONS")
         if parts:
             stored = self._stored()
             candidates = incoming if stored is None else \
                 stored.where(_partition_filter(parts)).unionByName(incoming)
-            # One row per key by now, so clustering by partition is free of key skew and
-            # leaves one file per (month, bucket) partition.
-            merged = _with_partitions(latest_per_key(candidates.select(*FACT_COLUMNS)), self.buckets) \
-                .repartition(MONTH, BUCKET)
+            merged = _with_partitions(latest_per_key(candidates.select(*FACT_COLUMNS)), self.buckets)
             staging = f"{self.path}/_staging/{run}"
             self._write(merged, staging, dynamic=False)
             self._apply(staging)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from spendgrid.functions.columns import observation
 from spendgrid.functions.rules import RuleBook
-from spendgrid.labels import TillLabels
+from spendgrid.labels import OUT_GROUP, TillLabels
 from spendgrid.operators.conform import unified_transactions
 from spendgrid.operators.merchants import merchant_dimension
 from spendgrid.operators.overrides import NEWEST
@@ -71,7 +72,7 @@ def ingest_transactions(spark: SparkSession, source_dir: str, fact_root: str | N
     sources = Sources(spark, source_dir)
     store = FactStore(spark, fact_root or work_dir(spark, "fact"))
     if not store.exists():
-        store.initialize(sources.fact)
+        store.initialize(sources.fact, reduce=False)
     ingest_batch(spark, sources, store)
     return store.read()
 
@@ -92,11 +93,19 @@ def replay_fact_new_version(spark: SparkSession, source_dir: str, version: int =
 
 
 def reapply_late_overrides(spark: SparkSession, source_dir: str, fact_root: str | None = None) -> DataFrame:
-    """Rewrite the fact with every invoice listed in any batch marked in-group."""
+    """Mark every invoice listed in any batch in-group, and return the repaired fact.
+
+    Repairs the store under ``fact_root``, rewriting only partitions with such an invoice; a new
+    store is first loaded from the source folder's ``txn_fact``.
+    """
     from spendgrid.operators.overrides import reapply_late_overrides as repaired
     from spendgrid.session import work_dir
 
     sources = Sources(spark, source_dir)
     store = FactStore(spark, fact_root or work_dir(spark, "repaired-fact"))
-    store.initialize(repaired(sources.fact, sources.group_lines), reduce=False)
+    if not store.exists():
+        store.initialize(sources.fact, reduce=False)
+    outside = store.read().where(F.col("affiliation_type") == OUT_GROUP)
+    changed = repaired(outside, sources.group_lines).where(F.col("affiliation_type") != OUT_GROUP)
+    store.rewrite(changed, lambda rows: repaired(rows, sources.group_lines))
     return store.read()

@@ -17,14 +17,16 @@ missing table falls back to a full refresh, so the tables always equal a full re
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendgrid.functions.columns import month_start, observation
+from spendgrid.functions.columns import month_start, observation, truncating_div
 from spendgrid.operators.rfm import (
     AFFILIATION_GRAIN,
     MERCHANT_GRAIN,
@@ -35,10 +37,9 @@ from spendgrid.operators.rfm import (
     roll_up_activity,
     stamp,
 )
-from spendgrid.operators.sales import add_averages, member_count, sales_summary
 from spendgrid.operators.stats import MEDIAN_ACCURACY, metric_stats, truncated_mean
 from spendgrid.plans.fact_store import _exists, _month_filter, _remove_own_dir
-from spendgrid.sources.schemas import FACT_COLUMNS
+from spendgrid.sources.schemas import FACT, FACT_COLUMNS
 
 METRIC_TYPES = {"recency": T.IntegerType(), "frequency": T.LongType(), "monetary": T.LongType()}
 MEMBER_TABLES = ["member_merchant_rfm", "member_affiliation_rfm"]
@@ -55,12 +56,20 @@ COLUMN_ORDER = {
 }
 
 
+def sales_mart(summary: DataFrame, grain_cols: list[str], run_ts) -> DataFrame:
+    """The sales columns of a ``grain_summary``, with the amount per purchase and per member."""
+    members, purchases, amount = "unique_member_count", "total_transaction_count", "total_transaction_amount"
+    return stamp(summary.select(*grain_cols, members, purchases, amount,
+                                truncating_div(amount, purchases).alias("avg_transaction_amount"),
+                                truncating_div(amount, members).alias("avg_member_amount")), run_ts)
+
+
 def merchant_sales(member_merchant: DataFrame, run_ts) -> DataFrame:
-    return stamp(sales_summary(member_merchant, MERCHANT_GRAIN, keyed_by_member=True), run_ts)
+    return sales_mart(grain_summary(member_merchant, MERCHANT_GRAIN), MERCHANT_GRAIN, run_ts)
 
 
 def affiliation_sales(member_affiliation: DataFrame, run_ts) -> DataFrame:
-    return stamp(sales_summary(member_affiliation, AFFILIATION_GRAIN, keyed_by_member=True), run_ts)
+    return sales_mart(grain_summary(member_affiliation, AFFILIATION_GRAIN), AFFILIATION_GRAIN, run_ts)
 
 
 def grain_stats(member_figures: DataFrame, grain: str, metric: str, run_ts,
@@ -79,7 +88,7 @@ class MartStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        df = self.spark.read.schema(table_schemas(self.spark)[name]).parquet(self.path(name))
         order = COLUMN_ORDER.get(name)
         return df.select(*order) if order else df.select(MONTH, *[c for c in df.columns if c != MONTH])
 
@@ -99,6 +108,21 @@ class MartStore:
         return int(obs.get["n"])
 
 
+@lru_cache(maxsize=1)
+def table_schemas(spark: SparkSession) -> dict[str, T.StructType]:
+    """Schemas of all stored tables, from their plans over an empty fact."""
+    day, now = dt.date(2000, 1, 1), dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
+    activity = member_merchant_activity(spark.createDataFrame([], FACT))
+    by_affiliation = roll_up_activity(activity, AFFILIATION_GRAIN)
+    tables = {ACTIVITY_TABLES[0]: activity, ACTIVITY_TABLES[1]: by_affiliation,
+              "member_merchant_rfm": rfm_from_activity(activity, MERCHANT_GRAIN, day, now),
+              "member_affiliation_rfm": rfm_from_activity(by_affiliation, AFFILIATION_GRAIN, day, now),
+              "monthly_date_range": date_range_from_activity(activity)}
+    for grain, cols in (("merchant", MERCHANT_GRAIN), ("affiliation", AFFILIATION_GRAIN)):
+        tables |= _grain_tables(grain_summary(tables[f"member_{grain}_rfm"], cols), grain, cols, now)
+    return {name: df.schema for name, df in tables.items()}
+
+
 def grain_summary(member_figures: DataFrame, grain_cols: list[str]) -> DataFrame:
     """Sales measures and the statistics of all three metrics per group, in one aggregation.
 
@@ -106,7 +130,7 @@ def grain_summary(member_figures: DataFrame, grain_cols: list[str]) -> DataFrame
     over the member figures feeds all four (member figures hold one row per member and group).
     """
     aggs = [
-        member_count(True).cast("long").alias("unique_member_count"),
+        F.count("gid").alias("unique_member_count"),
         F.sum("frequency").cast("long").alias("total_transaction_count"),
         F.sum("monetary").cast("long").alias("total_transaction_amount"),
     ]
@@ -121,8 +145,7 @@ def grain_summary(member_figures: DataFrame, grain_cols: list[str]) -> DataFrame
 
 
 def _grain_tables(wide: DataFrame, grain: str, grain_cols: list[str], run_ts) -> dict[str, DataFrame]:
-    sales_cols = ["unique_member_count", "total_transaction_count", "total_transaction_amount"]
-    out = {f"{grain}_sales": stamp(add_averages(wide.select(*grain_cols, *sales_cols)), run_ts)}
+    out = {f"{grain}_sales": sales_mart(wide, grain_cols, run_ts)}
     for metric in METRIC_TYPES:
         out[f"{grain}_{metric}_stats"] = stamp(wide.select(
             *grain_cols, "unique_member_count",
@@ -144,9 +167,10 @@ def _refresh(spark: SparkSession, fact: DataFrame, store: MartStore, as_of, run_
     partial_fact = fact_months is not None
     if partial_fact and not fact_months and not rebuild_all:
         return written
-    source = fact.select(*FACT_COLUMNS)
+    source = fact
     if partial_fact:
-        source = source.where(_fact_month_filter(fact_months))
+        source = source.where(_month_filter(fact_months) if MONTH in fact.columns else _fact_month_filter(fact_months))
+    source = source.select(*FACT_COLUMNS)
     if not partial_fact or fact_months:
         written[ACTIVITY_TABLES[0]] = store.write(
             ACTIVITY_TABLES[0], member_merchant_activity(source), dynamic=partial_fact)
@@ -155,8 +179,6 @@ def _refresh(spark: SparkSession, fact: DataFrame, store: MartStore, as_of, run_
             merchant_activity = merchant_activity.where(_month_filter(fact_months))
         written[ACTIVITY_TABLES[1]] = store.write(
             ACTIVITY_TABLES[1], roll_up_activity(merchant_activity, AFFILIATION_GRAIN), dynamic=partial_fact)
-        written["monthly_date_range"] = store.write(
-            "monthly_date_range", date_range_from_activity(merchant_activity), dynamic=partial_fact)
 
     scope = None if (rebuild_all or not partial_fact) else fact_months
     dynamic = scope is not None
@@ -171,11 +193,14 @@ def _refresh(spark: SparkSession, fact: DataFrame, store: MartStore, as_of, run_
     written["member_affiliation_rfm"] = store.write(
         "member_affiliation_rfm",
         rfm_from_activity(stored(ACTIVITY_TABLES[1]), AFFILIATION_GRAIN, as_of, run_ts), dynamic)
+    if not partial_fact or fact_months:
+        written["monthly_date_range"] = store.write(
+            "monthly_date_range", date_range_from_activity(merchant_activity), dynamic=partial_fact)
     mm, ma = stored("member_merchant_rfm"), stored("member_affiliation_rfm")
     for grain, figures, cols in (("merchant", mm, MERCHANT_GRAIN), ("affiliation", ma, AFFILIATION_GRAIN)):
         wide_path = store.path(f"_wide_{grain}_{uuid.uuid4().hex}")
         grain_summary(figures, cols).write.mode("overwrite").parquet(wide_path)
-        wide = spark.read.parquet(wide_path)
+        wide = spark.read.schema(grain_summary(figures, cols).schema).parquet(wide_path)
         for name, df in _grain_tables(wide, grain, cols, run_ts).items():
             written[name] = store.write(name, df, dynamic)
         _remove_own_dir(spark, wide_path)
@@ -194,6 +219,7 @@ def _fact_month_filter(months: list):
 def refresh_marts(spark: SparkSession, fact: DataFrame, root: str, as_of, run_ts) -> DataFrame:
     """Full refresh of the eleven tables under ``root``; returns (mart, row_count)."""
     store = MartStore(spark, root)
+    _write_state(spark, root, {}, as_of, run_ts)
     written = _refresh(spark, fact, store, as_of, run_ts, None, rebuild_all=True)
     _write_state(spark, root, scanned_fingerprints(fact), as_of, run_ts)
     return spark.createDataFrame([(n, written[n]) for n in MART_TABLES], "mart string, row_count bigint")
@@ -223,9 +249,14 @@ def _state_path(root: str) -> str:
     return f"{root.rstrip('/')}/_refresh_state"
 
 
+STATE = "transaction_month date, fp string, as_of string, run_ts string"
+
+
 def _write_state(spark: SparkSession, root: str, fingerprints: dict, as_of, run_ts) -> None:
+    """Record what the tables hold. Without fingerprints: nothing is known, as while a refresh
+    runs; if it stops halfway, the next one rebuilds every table."""
     rows = [(m, fp, str(as_of), str(run_ts)) for m, fp in fingerprints.items()]
-    (spark.createDataFrame(rows, "transaction_month date, fp string, as_of string, run_ts string")
+    (spark.createDataFrame(rows, STATE)
      .coalesce(1).write.mode("overwrite").parquet(_state_path(root)))
 
 
@@ -241,10 +272,13 @@ def refresh_marts_incremental(spark: SparkSession, fact: DataFrame, root: str, a
     store = MartStore(spark, root)
     after = scanned_fingerprints(fact) if fingerprints is None else dict(fingerprints)
     state_path = _state_path(root)
-    previous = spark.read.parquet(state_path).collect() if _exists(spark, state_path) else []
+    previous = spark.read.schema(STATE).parquet(state_path).collect() if _exists(spark, state_path) else []
     complete = bool(previous) and all(_exists(spark, store.path(n)) for n in MART_TABLES + ACTIVITY_TABLES)
     same_params = all(r["as_of"] == str(as_of) and r["run_ts"] == str(run_ts) for r in previous)
     before = {r[MONTH]: r["fp"] for r in previous}
+    if complete and same_params and before == after:
+        return table_counts(spark, store)
+    _write_state(spark, root, {}, as_of, run_ts)
     if not complete or any(m not in after for m in before):
         _refresh(spark, fact, store, as_of, run_ts, None, rebuild_all=True)
     else:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from spendgrid.operators import activity, rfm, stats
 from spendgrid.operators.rfm import CATEGORY_GRAIN, MERCHANT_GRAIN
-from spendgrid.operators.sales import sales_summary
 from spendgrid.plans import marts
 from spendgrid.plans.params import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from spendgrid.sources.tables import Sources
@@ -67,8 +66,8 @@ def affiliation_sales(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 def category_sales(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                    run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Monthly sales summary per category; a member at two merchants of it counts once."""
-    summary = sales_summary(_member_merchant(spark, source_dir, as_of), CATEGORY_GRAIN)
-    return rfm.stamp(summary, run_ts)
+    figures = rfm.member_category_rfm(_member_merchant(spark, source_dir, as_of))
+    return marts.sales_mart(marts.grain_summary(figures, CATEGORY_GRAIN), CATEGORY_GRAIN, run_ts)
 
 
 def _stats(grain: str, metric: str):

@@ -35,7 +35,8 @@ def export_months(spark: SparkSession, fact: DataFrame, target: str) -> DataFram
     """Write ``fact`` under ``target`` partitioned by month, replacing only changed months.
 
     A manifest of per-month fingerprints written beside the data tells which months differ
-    from the previous export; unchanged months keep their files. Returns the months written
+    from the previous export; unchanged months keep their files. If a month has left the fact, the
+    whole export is replaced. Returns the months written
     with their row counts and amounts.
     """
     rows = fact.select(*FACT_COLUMNS)
@@ -51,10 +52,12 @@ def export_months(spark: SparkSession, fact: DataFrame, target: str) -> DataFram
     if _exists(spark, manifest_path):
         before = {r[MONTH]: (r["rows"], r["h1"], r["h2"]) for r in spark.read.parquet(manifest_path).collect()}
     changed = [r for r in per_month if before.get(r[MONTH]) != (r["rows"], r["h1"], r["h2"])]
-    if changed:
-        months = [r[MONTH] for r in changed]
-        (rows.withColumn(MONTH, month_start("transaction_date")).where(_month_filter(months))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    vanished = before.keys() - {r[MONTH] for r in per_month}
+    if changed or vanished:
+        dated = rows.withColumn(MONTH, month_start("transaction_date"))
+        written = dated if vanished else dated.where(_month_filter([r[MONTH] for r in changed]))
+        (written.hint("rebalance", MONTH)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static" if vanished else "dynamic")
          .partitionBy(MONTH).parquet(data_path))
     schema = "transaction_month date, rows bigint, h1 string, h2 bigint, amount bigint"
     manifest = spark.createDataFrame([(r[MONTH], r["rows"], r["h1"], r["h2"], r["amount"]) for r in per_month], schema)

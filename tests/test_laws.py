@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from spendgrid.operators import rfm, sales
+from spendgrid.operators import rfm
+from spendgrid.plans import marts
 from spendgrid.operators.quality import gate
 from spendgrid.plans.catalog import JOBS
 from spendgrid.plans.fact_store import FactStore
@@ -34,7 +35,7 @@ def test_sums_beyond_32_bits_are_exact(spark):
     fact = rows(spark, [(G, D, "I1", big, T0), (G, D, "I2", big, T0), (G, D, "I3", 3, T0)])
     mm = rfm.member_merchant_rfm(fact, dt.date(2025, 12, 31))
     assert mm.first()["monetary"] == 2 * big + 3
-    s = sales.sales_summary(mm, rfm.MERCHANT_GRAIN, keyed_by_member=True).first()
+    s = marts.merchant_sales(mm, dt.datetime(2026, 1, 1)).first()
     assert (s["total_transaction_amount"], s["avg_transaction_amount"]) == (2 * big + 3, (2 * big + 3) // 3)
 
 

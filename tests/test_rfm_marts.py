@@ -5,10 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
-from spendgrid.operators import rfm, sales, stats
+from spendgrid.operators import rfm, stats
+from spendgrid.plans import marts
 from spendgrid.operators.rfm import AFFILIATION_GRAIN, MERCHANT_GRAIN
 from spendgrid.sources.schemas import FACT
 
+RUN_TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 AS_OF = dt.date(2024, 1, 31)
 T0 = dt.datetime(2024, 2, 1)
 
@@ -57,9 +59,11 @@ def figures(spark, rows, with_merchant=True):
 
 def test_sales_distinct_members_and_truncating_averages(spark):
     m = dt.date(2024, 1, 1)
-    rows = [("G1", m, "in", "c", "M", 1, 3, 400), ("G1", m, "in", "c", "M", 2, 2, 300),
+    rows = [("G1", m, "in", "c", "M", 1, 3, 400), ("G1", m, "in", "c", "N", 2, 2, 300),
             ("G2", m, "in", "c", "M", 1, 2, 100), ("G3", m, "out", "c", "M", 1, 0, -7)]
-    out = by_key(sales.sales_summary(figures(spark, rows), MERCHANT_GRAIN), "affiliation_type")
+    by_category = rfm.member_category_rfm(figures(spark, rows))
+    out = by_key(marts.sales_mart(marts.grain_summary(by_category, rfm.CATEGORY_GRAIN), rfm.CATEGORY_GRAIN, RUN_TS),
+                 "affiliation_type")
     r = out[("in",)]
     assert (r["unique_member_count"], r["total_transaction_count"], r["total_transaction_amount"]) == (2, 7, 800)
     assert (r["avg_transaction_amount"], r["avg_member_amount"]) == (114, 400)
@@ -70,7 +74,7 @@ def test_sales_distinct_members_and_truncating_averages(spark):
 def test_truncation_is_toward_zero(spark):
     m = dt.date(2024, 1, 1)
     rows = [("G1", m, "in", "c", "M", 1, 2, -7), ("G2", m, "in", "c", "M", 1, 0, 0)]
-    r = sales.sales_summary(figures(spark, rows), MERCHANT_GRAIN).first()
+    r = marts.merchant_sales(figures(spark, rows), RUN_TS).first()
     assert r["avg_transaction_amount"] == -3 and r["avg_member_amount"] == -3
 
 

@@ -286,7 +286,7 @@ def test_daily_job_rerun_without_new_data_changes_nothing(spark, tmp_path):
     assert files_of(tmp_path / "state" / "marts" / "merchant_sales") == marts_files
 
 
-def test_interrupted_copy_is_finished_on_next_read(spark, tmp_path, monkeypatch):
+def test_interrupted_copy_is_finished_by_the_writer_alone(spark, tmp_path, monkeypatch):
     store = FactStore(spark, str(tmp_path / "store"))
     store.initialize(fact_rows(spark, [(G, "A", dt.date(2025, 1, 5), "T1", 10, B1),
                                        (G, "A", dt.date(2025, 2, 5), "T2", 20, B1)]))
@@ -300,6 +300,92 @@ def test_interrupted_copy_is_finished_on_next_read(spark, tmp_path, monkeypatch)
         store.upsert(fact_rows(spark, [(G, "A", dt.date(2025, 2, 5), "T2", 21, B2)]))
     monkeypatch.setattr(FactStore, "_apply", original)
     reopened = FactStore(spark, str(tmp_path / "store"))
+    before = files_of(tmp_path / "store")
     got = {r["transaction_id"]: r["transaction_amount"] for r in reopened.read().collect()}
-    assert got == {"T1": 10, "T2": 21}
+    assert got == {"T1": 10, "T2": 20} and files_of(tmp_path / "store") == before
+    reopened.upsert(fact_rows(spark, [(G, "A", dt.date(2025, 1, 5), "T9", 1, B2)]))
+    got = {r["transaction_id"]: r["transaction_amount"] for r in reopened.read().collect()}
+    assert got == {"T1": 10, "T2": 21, "T9": 1}
     assert reopened.recover() == 0
+
+
+def test_interrupted_first_load_is_repeated(spark, tmp_path):
+    from spendgrid.plans.ingest import ingest_transactions
+
+    from tests.conftest import data_dir
+
+    expected = spark_rows(ingest_transactions(spark, data_dir("sf0.001"), fact_root=str(tmp_path / "whole")))
+    os.makedirs(tmp_path / "half/fact/_temporary/0")
+    again = spark_rows(ingest_transactions(spark, data_dir("sf0.001"), fact_root=str(tmp_path / "half")))
+    assert again == expected
+
+
+def test_repair_keeps_every_row_of_a_live_store(spark, tmp_path):
+    from spendgrid.plans.ingest import ingest_transactions, reapply_late_overrides
+
+    from tests.conftest import data_dir
+
+    root = str(tmp_path / "fact")
+    before = ingest_transactions(spark, data_dir("sf0.001"), fact_root=root).drop("affiliation_type")
+    before = spark_rows(before)
+    repaired = reapply_late_overrides(spark, data_dir("sf0.001"), fact_root=root)
+    assert spark_rows(repaired.drop("affiliation_type")) == before
+    listed = {r[0] for r in spark.read.parquet(f"{data_dir('sf0.001')}/group_invoice_lines.parquet")
+              .where("seq_number = '001'").select("invoice_number").collect()} - {None}
+    found = {r["affiliation_type"] for r in repaired.collect() if r["transaction_id"] in listed}
+    assert found == {"集團內"}
+
+
+def test_refresh_stopped_halfway_is_repeated_with_the_old_date(spark, tmp_path, monkeypatch):
+    fact = fact_rows(spark, [(G, "A", dt.date(2025, 1, 5), "T1", 10, B1)])
+    root = str(tmp_path / "marts")
+    marts.refresh_marts_incremental(spark, fact, root, AS_OF, RUN_TS)
+    original = marts.MartStore.write
+
+    def stops(self, name, df, dynamic):
+        if name == "merchant_sales":
+            raise RuntimeError("simulated crash")
+        return original(self, name, df, dynamic)
+
+    monkeypatch.setattr(marts.MartStore, "write", stops)
+    with pytest.raises(RuntimeError):
+        marts.refresh_marts_incremental(spark, fact, root, dt.date(2026, 1, 31), RUN_TS)
+    monkeypatch.setattr(marts.MartStore, "write", original)
+    marts.refresh_marts_incremental(spark, fact, root, AS_OF, RUN_TS)
+    assert marts.MartStore(spark, root).read("member_merchant_rfm").first()["recency"] == 360
+
+
+def test_marts_of_an_empty_fact_are_empty_tables(spark, tmp_path):
+    counts = marts.refresh_marts(spark, fact_rows(spark, []), str(tmp_path / "marts"), AS_OF, RUN_TS)
+    assert {r["mart"]: r["row_count"] for r in counts.collect()} == dict.fromkeys(marts.MART_TABLES, 0)
+
+
+def test_changed_months_are_read_by_folder(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path / "store"))
+    store.initialize(fact_rows(spark, [(G, "A", dt.date(2025, m, 5), "T1", 10, B1) for m in (1, 2)]))
+    month = store.read_with_month().where(marts._month_filter([dt.date(2025, 1, 1)]))
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(transaction_month" in plan
+
+
+def test_a_month_that_left_the_fact_leaves_the_export(spark, tmp_path):
+    rows = [(G, "A", dt.date(2025, m, 5), "T1", 10, B1) for m in (1, 2)]
+    target = str(tmp_path / "export")
+    export_months(spark, fact_rows(spark, rows), target)
+    assert export_months(spark, fact_rows(spark, rows[:1]), target).count() == 0
+    assert spark_rows(spark.read.parquet(f"{target}/data").select(*FACT.fieldNames())) == spark_rows(fact_rows(spark, rows[:1]))
+
+
+def test_the_scheduled_job_counts_to_today_unless_told(spark, tmp_path, monkeypatch):
+    from spendgrid.plans import job
+
+    seen = []
+    monkeypatch.setattr(job, "incremental_ingest", lambda *a, **k: None)
+    monkeypatch.setattr(job, "refresh_marts_incremental", lambda s, f, r, as_of, run_ts, **k: seen.append(as_of)
+                        or spark.createDataFrame([], "mart string, row_count bigint"))
+    landing, rules = Landing("t", "i", "l"), spark.createDataFrame(RULE_ROWS, RULES)
+    late = dt.datetime(2026, 3, 1, 20, tzinfo=dt.timezone.utc)
+    job.daily_member_spend(spark, landing, rules, str(tmp_path), run_ts=late)
+    job.daily_member_spend(spark, landing, rules, str(tmp_path), run_ts=late, time_zone="UTC")
+    job.daily_member_spend(spark, landing, rules, str(tmp_path), AS_OF)
+    assert seen == [dt.date(2026, 3, 2), dt.date(2026, 3, 1), AS_OF]
