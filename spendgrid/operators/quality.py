@@ -44,6 +44,16 @@ def gate(df: DataFrame, checks: dict[str, Column] | None = None,
     return df.where(_all(checks))
 
 
+def failures_by_arrival(df: DataFrame, checks: dict[str, Column] | None = None) -> DataFrame:
+    """Per arrival time and check: rows checked and rows failing it, 0 included."""
+    checks = checks or default_checks()
+    outcomes = [F.struct(F.lit(name).alias("check_name"), F.count_if(~c).alias("failed_rows"))
+                for name, c in checks.items()]
+    return (df.groupBy("_ingest_dt").agg(F.count("*").alias("checked_rows"), F.array(*outcomes).alias("checks"))
+            .select("_ingest_dt", "checked_rows", F.explode("checks").alias("outcome"))
+            .select("_ingest_dt", "outcome.check_name", "checked_rows", "outcome.failed_rows"))
+
+
 def gate_rejects(df: DataFrame, checks: dict[str, Column] | None = None) -> DataFrame:
     """Rows failing the gate, with the names of the failed checks in check order."""
     checks = checks or default_checks()

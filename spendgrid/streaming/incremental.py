@@ -8,9 +8,11 @@ broadcast join). In ``foreachBatch`` each micro-batch then
    listing table holds its number, line 001 and the same arrival time. The listing folder is
    listed once per run, like the feed streams under the ``availableNow`` trigger, so a run
    sees the listings and feed files that had landed when it started;
-2. passes the quality gate, counting failures per check;
-3. upserts into the month-partitioned fact (only touched months are rewritten);
-4. records the batch's gate counts under ``metrics/batch_id=<n>``.
+2. passes the quality gate;
+3. upserts into the month-partitioned fact (only touched months are rewritten).
+
+Rows and failures per check are counted by arrival time and stored under
+``metrics/batch_id=<n>`` first; a retried micro-batch replaces its counts.
 
 The upsert keeps, per key, the row with the greatest arrival time and breaks ties
 deterministically, so the final fact depends neither on how batches are grouped into runs nor
@@ -25,16 +27,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.functions.columns import observation
 from spendgrid.functions.rules import RuleBook
 from spendgrid.labels import IN_GROUP, TillLabels
 from spendgrid.operators.conform import FEED, INVOICE_FEED, conform_invoices, conform_till
 from spendgrid.operators.merchants import label_invoices, merchant_dimension
 from spendgrid.operators.overrides import flag_listed, same_batch_keys
-from spendgrid.operators.quality import default_checks, gate
+from spendgrid.operators.quality import default_checks, failures_by_arrival, gate
 from spendgrid.plans.fact_store import FactStore
 from spendgrid.sources.schemas import FACT_COLUMNS, GROUP_LINES, INVOICES, TILL
 
+GATE_COUNTS = "_ingest_dt timestamp, check_name string, checked_rows bigint, failed_rows bigint"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -77,15 +80,14 @@ def apply_batch_overrides(batch: DataFrame, lines: DataFrame) -> DataFrame:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lines: DataFrame,
                   store: FactStore, metrics_dir: str) -> None:
-    obs = observation(f"gate_batch_{batch_id}")
-    gated = gate(apply_batch_overrides(batch, lines), default_checks(), obs)
-    store.upsert(gated.select(*FACT_COLUMNS))
-    counts = obs.get
-    (spark.createDataFrame(
-        [(int(batch_id), int(counts.get("rows_in", 0)), int(counts.get("valid_amount_failed", 0)),
-          int(counts.get("valid_gid_failed", 0)))],
-        "batch_id bigint, rows_in bigint, valid_amount_failed bigint, valid_gid_failed bigint")
-     .coalesce(1).write.mode("overwrite").parquet(f"{metrics_dir.rstrip('/')}/batch_id={batch_id}"))
+    counts_dir = f"{metrics_dir.rstrip('/')}/batch_id={batch_id}"
+    failures_by_arrival(batch).coalesce(1).write.mode("overwrite").parquet(counts_dir)
+    arrivals = spark.read.schema(GATE_COUNTS).parquet(counts_dir).agg(
+        F.unix_micros(F.min("_ingest_dt")).alias("first"), F.unix_micros(F.max("_ingest_dt")).alias("last")).first()
+    # Listings match invoices of their own arrival time only, so older ones need not be read.
+    current = lines.where(F.col("_ingest_dt").between(
+        F.timestamp_micros(F.lit(arrivals["first"]).cast("long")), F.timestamp_micros(F.lit(arrivals["last"]).cast("long"))))
+    store.upsert(gate(apply_batch_overrides(batch, current)).select(*FACT_COLUMNS))
 
 
 def incremental_ingest(spark: SparkSession, landing: Landing, rules: DataFrame, store: FactStore,
@@ -112,8 +114,9 @@ def incremental_ingest(spark: SparkSession, landing: Landing, rules: DataFrame,
 
 
 def gate_metrics(spark: SparkSession, metrics_dir: str) -> DataFrame:
-    """Gate counts of every processed micro-batch."""
-    return spark.read.parquet(metrics_dir)
+    """Rows checked and failed per arrival time and check, from the counts that the stream stored."""
+    return (spark.read.schema(GATE_COUNTS).parquet(metrics_dir).groupBy("_ingest_dt", "check_name")
+            .agg(F.sum("checked_rows").alias("checked_rows"), F.sum("failed_rows").alias("failed_rows")))
 
 
 def copy_new_rows(spark: SparkSession, landing_dir: str, schema, target_dir: str, checkpoint_dir: str,

@@ -151,10 +151,12 @@ def test_streaming_result_independent_of_run_split(spark, tmp_path):
     before = files_of(split / "state/store/fact")
     _run(spark, split / "landing", split / "state")                     # no new data: nothing changes
     assert files_of(split / "state/store/fact") == before
-    metrics = gate_metrics(spark, str(split / "state/metrics")).collect()
-    assert sum(r["rows_in"] for r in metrics) == 7
-    assert sum(r["valid_amount_failed"] for r in metrics) == 1
-    assert sum(r["valid_gid_failed"] for r in metrics) == 1
+    # The same counts per arrival, whether three of them came in one micro-batch or in three.
+    for run in (one, split):
+        counts = gate_metrics(spark, str(run / "state/metrics")).orderBy("_ingest_dt", "check_name").collect()
+        assert [tuple(r)[1:] for r in counts] == [
+            ("valid_amount", 3, 1), ("valid_gid", 3, 0), ("valid_amount", 2, 0), ("valid_gid", 2, 1),
+            ("valid_amount", 2, 0), ("valid_gid", 2, 0)]
 
 
 def test_late_row_rewrites_only_its_bucket(spark, tmp_path):
