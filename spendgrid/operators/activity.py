@@ -184,16 +184,26 @@ def merchant_cross_shopping(member_merchant: DataFrame) -> DataFrame:
 
 
 def member_lifetime_summary(fact: DataFrame, in_group: str = IN_GROUP) -> DataFrame:
-    """One profile per member over the whole fact."""
+    """One profile per member over the whole fact.
+
+    Rows are first reduced to one per member, month and merchant: counting two kinds of distinct
+    values expands every row, which the whole fact is spared.
+    """
     amount = F.col("transaction_amount").cast("long")
-    return fact.groupBy("gid").agg(
+    visits = fact.groupBy("gid", month_start("transaction_date").alias(MONTH), "merchant_name").agg(
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
-        F.count_distinct(month_start("transaction_date")).cast("long").alias("active_months"),
-        F.count("transaction_id").cast("long").alias("transactions"),
+        F.count("transaction_id").alias("transactions"),
         F.sum(amount).alias("amount"),
-        F.coalesce(F.sum(F.when(F.col("affiliation_type") == in_group, amount)),
-                   F.lit(0)).cast("long").alias("in_group_amount"),
+        F.sum(F.when(F.col("affiliation_type") == in_group, amount)).alias("in_group_amount"),
+    )
+    return visits.groupBy("gid").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.count_distinct(MONTH).cast("long").alias("active_months"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("amount").alias("amount"),
+        F.coalesce(F.sum("in_group_amount"), F.lit(0)).cast("long").alias("in_group_amount"),
         F.count_distinct("merchant_name").cast("long").alias("merchants"),
     )
 

@@ -134,7 +134,11 @@ def feed_batch_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, source_dir: str, lag_days: int = DEFAULT_LAG_DAYS) -> DataFrame:
     """Gated rows arriving more than ``lag_days`` after their date, per feed and month."""
-    return audits.late_arrivals(quality.gate(_unified(spark, source_dir, with_feed=True)), lag_days)
+    sources = Sources(spark, source_dir)
+    unlabelled = sources.invoices.withColumns({c: F.lit(None) for c in LABEL_COLUMNS})  # no label is reported
+    rows = conform.union_feeds(conform.conform_till(sources.till, with_feed=True),
+                               conform.conform_invoices(unlabelled, with_feed=True))
+    return audits.late_arrivals(quality.gate(rows), lag_days)
 
 
 def restated_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

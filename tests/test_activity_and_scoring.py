@@ -6,7 +6,9 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
-from spendgrid.operators import activity, rfm, scoring
+from pyspark.sql import functions as F
+
+from spendgrid.operators import activity, audits, rfm, scoring
 from spendgrid.sources.schemas import FACT
 
 T0 = dt.datetime(2024, 2, 1)
@@ -136,3 +138,40 @@ def test_kmeans_assignment_is_nearest_centroid(spark):
         x = [(v - m) / s for v, m, s in zip(raw, mean, std)]
         dists = [sum((a - b) ** 2 for a, b in zip(x, c)) for c in centers]
         assert dists[r["segment"]] <= min(dists) + 1e-9
+
+
+def test_member_summary_with_nulls_and_repeats(spark):
+    rows = [
+        ("G1", "in", "A", dt.date(2024, 1, 31), "T1", 10),
+        ("G1", "in", "A", dt.date(2024, 1, 31), "T1", 10),      # a repeated row counts again
+        ("G1", "out", "A", dt.date(2024, 2, 1), None, 5),       # no id: not a transaction
+        ("G1", "out", None, None, "T3", None),                  # neither a month nor a merchant
+        (None, "out", "B", dt.date(2024, 3, 1), "T4", None),
+    ]
+    got = activity.member_lifetime_summary(fact(spark, rows), in_group="in").collect()
+    assert {r["gid"]: tuple(r)[1:] for r in got} == {
+        "G1": (dt.date(2024, 1, 31), dt.date(2024, 2, 1), 2, 3, 25, 20, 1),
+        None: (dt.date(2024, 3, 1), dt.date(2024, 3, 1), 1, 1, None, 0, 1),
+    }
+
+
+def test_late_arrivals_start_after_the_allowed_lag(spark):
+    rows = [
+        ("G1", "in", "A", dt.date(2024, 1, 25), "T1", 10),      # 7 days before arrival: in time
+        ("G1", "in", "A", dt.date(2024, 1, 24), "T2", 20),
+        ("G1", "in", "A", dt.date(2024, 1, 2), "T3", 30),
+        ("G1", "in", "A", dt.date(2023, 12, 31), "T4", 40),
+        ("G1", "in", "A", None, "T5", 50),
+    ]
+    got = audits.late_arrivals(fact(spark, rows).withColumn("feed", F.lit("till")), lag_days=7).collect()
+    assert {tuple(r) for r in got} == {
+        ("till", dt.date(2024, 1, 1), 2, 50, 30), ("till", dt.date(2023, 12, 1), 1, 40, 32)}
+
+
+def test_sales_change_needs_the_month_before(spark):
+    schema = ("transaction_month date, affiliation_type string, merchant_category string, merchant_name string, "
+              "total_transaction_amount long")
+    sales = [(dt.date(2024, m, 1), "in", None, "A", amount) for m, amount in ((1, 100), (2, 70), (4, 90))]
+    got = activity.merchant_sales_mom(spark.createDataFrame(sales, schema)).collect()
+    assert {r["transaction_month"].month: (r["prev_amount"], r["amount_change"]) for r in got} == {
+        1: (None, None), 2: (100, -30), 4: (None, None)}

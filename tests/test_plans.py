@@ -53,6 +53,17 @@ def test_latest_per_key_reduces_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_late_arrivals_compute_no_labels(spark):
+    plan = plan_text(JOBS["late_arrivals"](spark, data_dir("sf0.01")))
+    assert "Join" not in plan and "RLIKE" not in plan
+
+
+def test_member_summary_reduces_the_fact_before_it_counts_distinct_values(spark):
+    plan = plan_text(JOBS["member_lifetime_summary"](spark, data_dir("sf0.01")))
+    _, expand, below = plan.rpartition("Expand ")
+    assert expand and "HashAggregate" in below
+
+
 @pytest.mark.parametrize("name", ["merchant_sales", "quality_gate", "rfm_stats_exact_median", "late_arrivals"])
 def test_same_rows_with_ansi_off(spark, name):
     spark.conf.set("spark.sql.ansi.enabled", "false")
