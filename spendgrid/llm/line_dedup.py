@@ -7,7 +7,8 @@ else; a line is removed if any such later window covers it.
 Web text often has a whole paragraph on one line, so long lines are folded first, at words whose
 hash is the lowest among ``FOLD`` neighbours. Folds depend on nearby words alone: a passage
 folds the same way wherever it stands, and any passage of more than ``5 * FOLD`` words holds
-three whole folded lines.
+three whole folded lines. Three folded lines can be a phrase of a few words that unrelated texts
+share, so a shorter repeat than ``MIN_WORDS`` words only goes where it consists of whole lines.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 FOLD = 10
 WINDOW = 3
+#: A repeat inside a line has at least so many words between its first and its last fold: more than
+#: unrelated texts share by chance, and fewer than any passage of over ``5 * FOLD`` words has.
+MIN_WORDS = 13
 #: Text per group of window hashes; the number of groups follows the input.
 GROUP_BYTES = 64_000_000
 #: Characters that are hashed at a time.
@@ -86,6 +90,21 @@ def window_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     return windows, owner[whole], line[whole]
 
 
+def passage_windows(text: str, windows: list[int]) -> list[int]:
+    """Those of the repeated ``windows`` that belong to a passage worth removing: a run of
+    windows with enough words, or else the whole lines of a run."""
+    data = text.encode() + b"\n"
+    bounds = [0, *folded_lines(data)[0][1:].tolist(), len(data)]
+    kept: list[int] = []
+    runs = np.split(np.asarray(windows), np.flatnonzero(np.diff(windows) > 1) + 1)
+    for first, end in ((int(run[0]), int(run[-1]) + WINDOW) for run in runs if len(run)):
+        if len(data[bounds[first]:bounds[end]].split()) < MIN_WORDS:
+            breaks = [i for i in range(first, end + 1) if i == 0 or data[bounds[i] - 1] == 10]
+            first, end = (breaks[0], breaks[-1]) if breaks else (0, 0)
+        kept.extend(range(first, end - WINDOW + 1))
+    return kept
+
+
 def without_windows(text: str, windows: list[int]) -> str:
     """``text`` without the lines that the windows starting at these lines cover."""
     data = text.encode() + b"\n"
@@ -153,17 +172,22 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     ``doc_id`` is an integer; documents without one come last. Every row stays, if only with an
     empty text, as for an exact copy. Null texts stay null, and texts of fewer than three folded
-    lines stay as they are. Rows repeated with the same id and text keep equal texts.
+    lines stay as they are, as do repeats of a few words inside a line. Rows repeated with the same
+    id and text keep equal texts.
     """
     windows = (repeated_windows(docs, doc_id, text).groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"))
                .agg(F.sort_array(F.collect_set("at")).alias("removed_windows")))
 
-    @F.pandas_udf("string")
-    def remove(texts: pd.Series, at: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else without_windows(t, a) for t, a in zip(texts, at)])
+    @F.pandas_udf("text string, windows array<int>")
+    def cut(texts: pd.Series, at: pd.Series) -> pd.DataFrame:
+        found = [None if t is None else passage_windows(t, a) or None for t, a in zip(texts, at)]
+        return pd.DataFrame({"text": [w and without_windows(t, w) for t, w in zip(texts, found)], "windows": found},
+                            dtype=object)
 
     joined = docs.drop("removed_windows").join(
         windows, (_id(doc_id) == F.col("__id")) & (F.xxhash64(text) == F.col("__hash")), "left")
-    changed = F.col("removed_windows").isNotNull()
-    cleaned = F.when(changed, remove(F.when(changed, F.col(text)), "removed_windows")).otherwise(F.col(text))
-    return joined.withColumn(text, cleaned).drop("__id", "__hash")
+    repeated = F.col("removed_windows").isNotNull()
+    joined = joined.withColumn("__cut", F.when(repeated, cut(F.when(repeated, F.col(text)), "removed_windows")))
+    cleaned = F.when(F.col("__cut.windows").isNotNull(), F.col("__cut.text")).otherwise(F.col(text))
+    return (joined.withColumn(text, cleaned).withColumn("removed_windows", F.col("__cut.windows"))
+            .drop("__id", "__hash", "__cut"))

@@ -58,6 +58,25 @@ def test_long_passages_stay_in_the_first_document_only(spark):
             assert found[i].split() == (own[i][0] + " " + own[i][1]).split()
 
 
+def test_unrelated_documents_keep_a_phrase_that_they_share(spark):
+    rng = random.Random(4)
+    rows = []
+    while len(rows) < 10:
+        phrase = prose(rng, 6)
+        pair = [f"{prose(rng, 30)} {phrase} {prose(rng, 30)}" for _ in range(2)]
+        windows = line_dedup.window_hashes(pair)[0].tolist()
+        if len(set(windows)) < len(windows):
+            rows += [(len(rows) + k, text) for k, text in enumerate(pair)]
+    assert sorted(cleaned(spark, rows)) == rows
+
+
+def test_a_short_line_that_repeats_goes_whole(spark):
+    rng = random.Random(5)
+    line = next(t for t in iter(lambda: prose(rng, 12), "") if len(line_dedup.window_hashes([t])[0]))
+    rows = [(1, line), (2, f"own words\n{line}\nmore"), (3, line)]
+    assert dict(cleaned(spark, rows)) == {1: line, 2: "own words\nmore", 3: ""}
+
+
 def test_windows_of_three_lines(spark):
     shared = "first line\nsecond line\nthird line"
     rows = [(5, f"{shared}\nown five"), (2, f"own two\n{shared}\nfourth line"), (7, f"{shared}\nfourth line"),
