@@ -115,23 +115,41 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
 
 def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
     """The path with the highest score: unlinked text counts in full for the container that holds
-    it and half as much at every level above."""
+    it and half as much at every level above. It is widened to the rest of its article."""
     scores: dict[str, float] = defaultdict(float)
     for path, text, links in blocks:
         value = max(0, len(text) - 2 * links)
         while path:
             scores[path] += value
             path, value = path.rpartition(">")[0], value / 2
-    return max(sorted(scores), key=scores.__getitem__) if scores else None
+    return widened(blocks, max(sorted(scores), key=scores.__getitem__)) if scores else None
+
+
+def widened(blocks: list[tuple[str, str, int]], path: str) -> str:
+    """The outermost container around ``path`` whose further blocks are mostly unlinked text, so
+    that a title or lead beside the longest part of an article stays with it. A ``main`` element,
+    or else an article, is never left, and the body is never taken: it holds the whole page."""
+    parts = path.split(">")
+    tags = [part.split(".")[0] for part in parts]
+    top = next((tags.index(tag) + shift for tag, shift in (("main", 0), ("article", 0), ("body", 1)) if tag in tags), 0)
+    for depth in range(len(parts) - 1, top, -1):
+        outer = ">".join(parts[:depth])
+        if sum(len(text) - 2 * links for at, text, links in blocks if _within(at, outer) and not _within(at, path)) > 0:
+            path = outer
+    return path
+
+
+def _within(at: str, path: str) -> bool:
+    return not path or at == path or at.startswith(path + ">")
 
 
 def container_text(blocks: list[tuple[str, str, int]], paths: list[str] | None) -> str:
     """The blocks in the first of ``paths`` that the page has, else in its own best container, or
     all blocks of a page without containers."""
     for path in [*(() if paths is None else paths), best_container(blocks) or ""]:
-        inside = [text for at, text, _ in blocks if not path or at == path or at.startswith(path + ">")]
-        if inside:
-            return "\n".join(inside)
+        if any(_within(at, path) for at, _, _ in blocks):
+            path = widened(blocks, path)
+            return "\n".join(text for at, text, _ in blocks if _within(at, path))
     return ""
 
 

@@ -31,6 +31,15 @@ def test_a_short_page_follows_the_other_pages_of_its_host(spark):
     assert extracted(spark, rows[-1:]) == ["a box that is longer than the article"]
 
 
+def test_an_article_split_over_containers_stays_whole(spark):
+    page = ('<body><div class="box">Box</div><{0}><h1>Title</h1><div class="lead">Lead.</div><div class="text"><div class="tags">'
+            '<a href="/t">tag</a></div><div class="body">{1}</div></div></{0}></body>')
+    long = "long text " * 50
+    rows = [(f"http://{tag}.example/{i}", page.format(tag, text)) for tag in ("article", "div") for i, text in enumerate([long, "Brief."])]
+    assert [text.replace("tag\n", "") for text in extracted(spark, rows)] == [
+        f"Title\nLead.\n{long.strip()}", "Title\nLead.\nBrief."] * 2
+
+
 def test_odd_pages(spark):
     rows = [(None, None), (None, ""), ("b", "plain &lt; text"), ("c", "<p>open <i>tag"), ("d", "<div><p>cut <a href='x"),
             ("e", "a < b & c <!-- never closed <p>x</p>"), ("f", "<div>" * 3000 + "deep"), ("g", "</p></div><p>x</p></body>y")]
