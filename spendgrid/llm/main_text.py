@@ -45,10 +45,16 @@ MIN_VOTES = 0.05
 
 def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
     """The page's text blocks outside boilerplate, in order: the path of the containers around
-    it, its text and how many characters of it are links."""
+    it, its text and how many characters of it are links.
+
+    Elements named like boilerplate are left out, unless they turn out to be layout around the
+    article, as ``content-sidebar-wrap`` is."""
     html = html or ""
     blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, container path, whether inside boilerplate
+    owners: list[int] = []  # for each block, the innermost element named like boilerplate
+    named = [(0, False)]  # for each such element, the one around it, and whether it can be layout
+    articles: set[int] = set()  # those that hold a heading or an article
+    stack: list[tuple[str, str, bool, int]] = []  # tag, container path, whether inside boilerplate, owner
     parts: list[str] = []
     links = at = 0
 
@@ -57,11 +63,12 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             blocks.append((stack[-1][1] if stack else "", text, links))
+            owners.append(stack[-1][3] if stack else 0)
         parts.clear()
         links = 0
 
     def close(depth: int) -> None:
-        if any(tag not in _INLINE for tag, _, _ in stack[depth:]):
+        if any(tag not in _INLINE for tag, *_ in stack[depth:]):
             flush()
         del stack[depth:]
 
@@ -70,7 +77,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
         if not (stack and stack[-1][2]):
             text = html[at:found.start() if found else len(html)]
             parts.append(text)
-            links += len(text) if any(tag == "a" for tag, _, _ in stack) else 0
+            links += len(text) if any(tag == "a" for tag, *_ in stack) else 0
         if not found:
             break
         at = found.end()
@@ -101,16 +108,41 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
                     break
                 if stack[depth][0] in _CONTAINERS | {"ul", "ol", "dl", "table"}:
                     break
-        _, path, skipped = stack[-1] if stack else ("", "", False)
+        _, path, skipped, owner = stack[-1] if stack else ("", "", False, 0)
         names = " ".join(a or b or c for a, b, c in _CLASSES.findall(found[3]))
         if tag in _CONTAINERS:
             label = ".".join([tag, *sorted(re.sub(r"\d+", "0", names).lower().split())])
             path = f"{path}>{label}" if path else label
-        skipped = (skipped or tag in _BOILERPLATE_TAGS or bool(_HIDDEN.search(found[3]))
-                   or tag not in ("html", "body") and bool(_BOILERPLATE_NAMES.search(names)))
-        stack.append((tag, path, skipped))
+        skipped = skipped or tag in _BOILERPLATE_TAGS or bool(_HIDDEN.search(found[3]))
+        if tag not in ("html", "body") and _BOILERPLATE_NAMES.search(names):
+            if tag in _INLINE:
+                skipped = True
+            else:
+                named.append((owner, not any(_BOILERPLATE_NAMES.fullmatch(name) for name in names.split())))
+                owner = len(named) - 1
+        elif tag in ("h1", "main", "article") and not skipped:
+            articles.add(owner)
+        stack.append((tag, path, skipped, owner))
     flush()
-    return blocks
+    kept = _layout(blocks, owners, named, articles)
+    return [block for block, owner in zip(blocks, owners) if owner in kept]
+
+
+def _layout(blocks: list[tuple[str, str, int]], owners: list[int], named: list[tuple[int, bool]], articles: set[int]) -> set[int]:
+    """The elements named like boilerplate that hold most of the page's unlinked text, and those
+    around them. One without a heading or article counts only if next to nothing is outside it:
+    long comments do not replace a short article."""
+    plain = [0] * len(named)
+    for (_, text, links), owner in zip(blocks, owners):
+        plain[owner] += max(0, len(text) - 2 * links)
+    kept, outside = {0}, plain[0]
+    for owner in sorted(range(1, len(named)), key=lambda i: (i not in articles, -plain[i])):
+        if plain[owner] > outside and (owner in articles or named[owner][1] and plain[owner] > 50 * outside):
+            outside += plain[owner]
+            while owner not in kept:
+                kept.add(owner)
+                owner = named[owner][0]
+    return kept
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> str | None:

@@ -40,6 +40,20 @@ def test_an_article_split_over_containers_stays_whole(spark):
         f"Title\nLead.\n{long.strip()}", "Title\nLead.\nBrief."] * 2
 
 
+def test_an_article_inside_layout_named_like_boilerplate():
+    def text(html):
+        return main_text.container_text(main_text.page_blocks(html), None)
+
+    inner = '<div class="post">{}<p>Long text of the article.</p></div><div class="sidebar"><p>Side</p></div>'
+    for name in ("content-sidebar-wrap", "has-sidebar"):
+        page = f'<body><nav>Menu</nav><div class="{name}">{inner}</div></body>'
+        assert text(page.format("")) == "Long text of the article."
+        assert text(page.format("<h1>Title</h1>")) == "Title\nLong text of the article."
+    comments = '<div class="comments-area"><article class="comment-body"><p>' + "Reader says. " * 40 + "</p></article></div>"
+    assert text(f"<body><article><h1>Title</h1><p>Short article.</p></article>{comments}</body>") == "Title\nShort article."
+    assert text('<body><div class="ad">Buy</div><article></article></body>') == ""
+
+
 def test_odd_pages(spark):
     rows = [(None, None), (None, ""), ("b", "plain &lt; text"), ("c", "<p>open <i>tag"), ("d", "<div><p>cut <a href='x"),
             ("e", "a < b & c <!-- never closed <p>x</p>"), ("f", "<div>" * 3000 + "deep"), ("g", "</p></div><p>x</p></body>y")]
