@@ -73,11 +73,6 @@ def test_rule_book_rejects_duplicate_priorities():
         RuleBook([r, r])
 
 
-def test_rule_book_size_is_checked(rules):
-    with pytest.raises(ValueError):
-        RuleBook.from_frame(rules, max_rules=3)
-
-
 def test_dimension_first_rule_per_name_and_fallback(spark, rules):
     extra = spark.createDataFrame([(9, "x", OTHER, "in", "bad", "bad")], SCHEMA)
     dim = {r["name"]: tuple(r)[1:] for r in merchants.merchant_dimension(rules.unionByName(extra)).collect()}

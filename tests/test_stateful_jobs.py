@@ -281,9 +281,9 @@ def test_daily_job_rerun_without_new_data_changes_nothing(spark, tmp_path):
                       str(tmp_path / "landing/lines"))
     rules = spark.createDataFrame(RULE_ROWS, RULES)
     state = str(tmp_path / "state")
-    first = spark_rows(daily_member_spend(spark, landing, rules, state))
+    first = spark_rows(daily_member_spend(spark, landing, rules, state, AS_OF, RUN_TS))
     marts_files = files_of(tmp_path / "state" / "marts" / "merchant_sales")
-    second = spark_rows(daily_member_spend(spark, landing, rules, state))
+    second = spark_rows(daily_member_spend(spark, landing, rules, state, AS_OF, RUN_TS))
     assert first == second
     assert files_of(tmp_path / "state" / "marts" / "merchant_sales") == marts_files
 
