@@ -80,6 +80,7 @@ def curriculum(docs: DataFrame, size: str = "size", doc_id: str = "doc_id", sour
     misses its target by less than one document, and reruns agree. Running totals are built
     over slices of the hash range of about ``SLICE_ROWS`` rows, so that one source may hold any
     part of all rows. Repeated rows count as documents of their own; a null source is a source.
+    Documents of a source that has no tokens at all have no positions.
     """
     added = ["source_size", "target", "taken", "positions"]
     sized = (docs.drop(*added).withColumn("__size", F.coalesce(F.col(size), F.lit(0)).cast("long"))
@@ -101,7 +102,7 @@ def curriculum(docs: DataFrame, size: str = "size", doc_id: str = "doc_id", sour
     before = (Window.partitionBy("__source", "__slice").orderBy("__order", doc_id)
               .rowsBetween(Window.unboundedPreceding, -1))
     middle = F.col("__start") + F.coalesce(F.sum("__size").over(before), F.lit(0)) + F.col("__size") / 2
-    shares = [(F.col("__middle") + epoch * F.col("source_size")) / F.col("target") for epoch in range(max_epochs)]
+    shares = [F.try_divide(F.col("__middle") + epoch * F.col("source_size"), "target") for epoch in range(max_epochs)]
     positions = F.array_compact(F.array(*[F.when(s < 1, time_of_demand(s, F.col("__slope"))) for s in shares]))
     return (placed.withColumn("__middle", middle).withColumn("positions", positions)
             .withColumn("taken", F.col("__size") * F.size("positions"))

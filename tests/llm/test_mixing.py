@@ -79,3 +79,13 @@ def test_positions_follow_the_schedule(spark):
 def test_no_documents(spark):
     _, df = documents(spark)
     assert mixing.in_training_order(mixing.curriculum(df.where("false"))).count() == 0
+
+
+def test_a_source_without_words_gives_none(spark):
+    rows = [(1, "a", 0), (2, "a", None), (3, "b", 10), (4, None, 0)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    found = {r.doc_id: r for r in mixing.curriculum(df).collect()}
+    assert {i: (r.target, r.taken) for i, r in found.items()} == {1: (0, 0), 2: (0, 0), 3: (15, 10), 4: (0, 0)}
+    assert found[1].positions == found[4].positions == []
+    nothing = mixing.curriculum(df.where("source = 'a'")).collect()
+    assert [(r.target, r.taken, r.positions) for r in nothing] == [(0, 0, [])] * 2
