@@ -13,4 +13,7 @@ production parameters.
 * ``decontaminate`` finds benchmark passages in documents
 * ``simhash``      groups of near-duplicates within a bit distance
 * ``mixing``       curriculum that meets target shares of each source
+* ``bpe``          byte-level BPE encoding and streaming decoding by transducers
+* ``whitening``    whitened embeddings from exact integer cross-products
+* ``negatives``    hard negatives by the threshold algorithm
 """

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.llm import decontaminate, labels, language, line_dedup, main_text, mixing, quality, simhash
+from spendgrid.llm import bpe, decontaminate, labels, language, line_dedup, main_text, mixing, quality, simhash
 from spendgrid.llm import token_counts, toxicity
 from spendgrid.session import materialize
 from spendgrid.sources.tables import table_path
@@ -111,3 +111,14 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = with_size(_read(spark, source_dir, "documents")).select("doc_id", "source", "size")
     return mixing.curriculum(materialize(docs, "sizes")).select(
         "doc_id", "size", "source_size", "target", "taken", "positions")
+
+
+def encoded_documents(spark: SparkSession, source_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them, by default with
+    ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``."""
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    decoded = bpe.with_decoded_text(bpe.with_token_ids(docs, path).drop("text"), path)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
