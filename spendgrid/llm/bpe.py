@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 #: How the byte-level vocabularies split a text; each match is encoded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces, states and steps that a worker remembers of each; beyond that it starts anew.
-REMEMBERED = 500_000
+#: States, pieces and pairs of tokens that a worker remembers of each; beyond that it starts anew.
+REMEMBERED = 150_000
 #: Longer pieces are not remembered.
 LONG_PIECE = 64
 _NEVER = 1 << 62
