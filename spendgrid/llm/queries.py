@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.llm import bpe, decontaminate, labels, language, line_dedup, main_text, mixing, quality, simhash
-from spendgrid.llm import token_counts, toxicity
+from spendgrid.llm import token_counts, toxicity, whitening
 from spendgrid.session import materialize
 from spendgrid.sources.tables import table_path
 
@@ -122,3 +122,8 @@ def encoded_documents(spark: SparkSession, source_dir: str, ranks_file: str | No
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the four leading whitened components."""
+    return whitening.whitened(_read(spark, source_dir, "embeddings"))
