@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from spendgrid.labels import Fallback
 
+LABELS = ["merchant_name", "affiliation_type", "merchant_category", "sales_channel"]
+
 
 @dataclass(frozen=True)
 class MerchantRule:
@@ -72,6 +74,25 @@ class RuleBook:
         """Merchant name of the place: first matching rule's name, else the fallback name."""
         return F.coalesce(self.winner(place)["name"], F.lit(self.fallback.name))
 
+    def attributes(self) -> dict[str, tuple[str, str, str]]:
+        """Affiliation, category and channel by merchant name, from the name's first rule."""
+        found = {self.fallback.name: (self.fallback.affiliation_type, self.fallback.merchant_category,
+                                      self.fallback.sales_channel)}
+        for r in self.rules:
+            found.setdefault(r.name, (r.affiliation_type, r.merchant_category, r.sales_channel))
+        return found
+
+    def labels(self, place: Column) -> Column:
+        """Struct of the four labels of a place, in the order of ``LABELS``: those of its first
+        matching rule's merchant, else the fallback's."""
+        attributes = self.attributes()
+
+        def named(name: str) -> Column:
+            return F.struct(*[F.lit(v).alias(c) for c, v in zip(LABELS, (name, *attributes[name]))])
+
+        hits = [F.when(self._searchable(place) & place.rlike(r.pattern), named(r.name)) for r in self.rules]
+        return F.coalesce(*hits, named(self.fallback.name))
+
     def matches(self, place: Column) -> Column:
         """Array of ``(priority, name)`` structs of every matching rule, in priority order."""
         if not self.rules:

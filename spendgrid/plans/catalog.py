@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendgrid.plans import activity_reports, feeds, ingest, member_reports, refresh
+from spendgrid.plans import activity_reports, feeds, history, ingest, member_reports, refresh
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: getattr(module, name)
@@ -38,6 +38,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
             "high_volume_members", "merchant_cross_shopping", "member_lifetime_summary",
             "future_dated_transactions", "rfm_quintile_scores", "rfm_kmeans_segments",
         ]),
+        (history, ["relabel_fact_by_rule_history", "rule_change_impact", "transaction_version_history",
+                   "member_rfm_history", "member_cohort_value", "till_invoice_double_counts"]),
         (refresh, ["refresh_marts", "refresh_marts_incremental", "export_fact_by_month",
                    "materialize_table"]),
     )

@@ -1,4 +1,4 @@
-"""Declared schemas of the five source tables.
+"""Declared schemas of the source tables.
 
 Every reader passes these schemas explicitly, so a file with extra columns still loads,
 a missing column reads as null, and streaming sources (which cannot infer) share them.
@@ -41,6 +41,8 @@ RULES = _schema(
     ("merchant_category", S), ("sales_channel", S),
 )
 
+RULE_VERSIONS = T.StructType([T.StructField("valid_from", D, True), *RULES.fields])
+
 FACT = _schema(
     ("gid", S), ("affiliation_type", S), ("merchant_category", S), ("merchant_name", S),
     ("sales_channel", S), ("place_name", S), ("transaction_date", D),
@@ -55,5 +57,6 @@ SCHEMAS = {
     "till_receipts": TILL,
     "group_invoice_lines": GROUP_LINES,
     "merchant_rules": RULES,
+    "merchant_rule_versions": RULE_VERSIONS,
     "txn_fact": FACT,
 }

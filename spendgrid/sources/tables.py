@@ -48,6 +48,10 @@ class Sources:
     def rules(self) -> DataFrame:
         return self.table("merchant_rules")
 
+    @property
+    def rule_versions(self) -> DataFrame:
+        return self.table("merchant_rule_versions")
+
     @property
     def fact(self) -> DataFrame:
         return self.table("txn_fact")

@@ -8,7 +8,7 @@ import pytest
 
 from spendgrid.session import local_session
 
-TABLES = ["einvoices", "till_receipts", "group_invoice_lines", "merchant_rules", "txn_fact"]
+TABLES = ["einvoices", "till_receipts", "group_invoice_lines", "merchant_rules", "merchant_rule_versions", "txn_fact"]
 
 
 def data_dir(name: str) -> str:
