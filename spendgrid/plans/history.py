@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from spendgrid.functions.rules import RuleBook
-from spendgrid.operators import member_history, rule_history, value, versions
+from spendgrid.operators import member_history, repurchase, rule_history, value, versions
 from spendgrid.operators.overrides import SAME_BATCH
 from spendgrid.operators.rule_history import RuleHistory
 from spendgrid.plans.ingest import gated_transactions
-from spendgrid.plans.params import DEFAULT_AS_OF
+from spendgrid.plans.params import DEFAULT_AS_OF, DEFAULT_CUT_OFF
 from spendgrid.session import work_dir
 from spendgrid.sources.tables import Sources
 
@@ -56,3 +57,13 @@ def member_cohort_value(spark: SparkSession, source_dir: str, as_of: dt.date = D
 def till_invoice_double_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales of the group's own chain with and without purchases recorded twice."""
     return value.till_invoice_double_counts(Sources(spark, source_dir).fact)
+
+
+def member_repurchase_model(spark: SparkSession, source_dir: str, cut_off: dt.date = DEFAULT_CUT_OFF,
+                            model_path: str | None = None) -> DataFrame:
+    """Estimated chance of every member to buy again within 90 days of ``cut_off``, beside what
+    happened. The model is learned from earlier quarters and saved."""
+    fact = Sources(spark, source_dir).fact
+    path = model_path or work_dir(spark, "repurchase-model")
+    repurchase.fit_repurchase(fact, cut_off).write().overwrite().save(path)
+    return repurchase.repurchase_estimates(fact, cut_off, PipelineModel.load(path))

@@ -57,15 +57,18 @@ def _stream(spark: SparkSession, schema, path: str, max_files: int | None) -> Da
 
 def conformed_stream(spark: SparkSession, landing: Landing, rules: DataFrame,
                      labels: TillLabels = TillLabels(), max_files: int | None = None) -> DataFrame:
+    """``conform_streams`` of the landing folders."""
+    return conform_streams(_stream(spark, TILL, landing.till_dir, max_files),
+                           _stream(spark, INVOICES, landing.invoice_dir, max_files), rules, labels)
+
+
+def conform_streams(till: DataFrame, invoices: DataFrame, rules: DataFrame, labels: TillLabels = TillLabels()) -> DataFrame:
     """Union of the conformed till stream and the rule-labelled invoice stream, with a feed
     column; overrides are not applied yet."""
     book = RuleBook.from_frame(rules)
     dim = merchant_dimension(rules, book.fallback)
-    till = conform_till(_stream(spark, TILL, landing.till_dir, max_files), labels, with_feed=True)
-    invoices = conform_invoices(
-        label_invoices(_stream(spark, INVOICES, landing.invoice_dir, max_files), book, dim),
-        with_feed=True)
-    return till.unionByName(invoices)
+    return conform_till(till, labels, with_feed=True).unionByName(
+        conform_invoices(label_invoices(invoices, book, dim), with_feed=True))
 
 
 def apply_batch_overrides(batch: DataFrame, lines: DataFrame) -> DataFrame:
@@ -96,6 +99,12 @@ def incremental_ingest(spark: SparkSession, landing: Landing, rules: DataFrame,
     """Process every batch landed since the last run, then stop; returns micro-batches run."""
     stream = conformed_stream(spark, landing, rules, labels, max_files_per_trigger)
     lines = spark.read.schema(GROUP_LINES).option("recursiveFileLookup", "true").parquet(landing.lines_dir)
+    return ingest_stream(spark, stream, lines, store, checkpoint_dir, metrics_dir, timeout_s)
+
+
+def ingest_stream(spark: SparkSession, stream: DataFrame, lines: DataFrame, store: FactStore, checkpoint_dir: str,
+                  metrics_dir: str, timeout_s: float | None = None) -> int:
+    """Upsert what a conformed stream holds beyond its checkpoint; returns micro-batches run."""
     query = (
         stream.writeStream
         .foreachBatch(lambda df, bid: process_batch(spark, df, bid, lines, store, metrics_dir))
