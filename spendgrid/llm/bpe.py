@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 #: How the byte-level vocabularies split a text; each match is encoded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States, pieces and pairs of tokens that a worker remembers of each; beyond that it starts anew.
-REMEMBERED = 150_000
+#: States that a worker remembers, and whole pieces, pairs of tokens and steps of decoding; beyond
+#: that it starts anew. A forgotten piece is cheap as long as its states are there.
+REMEMBERED = 280_000
+REMEMBERED_PIECES = 60_000
 #: Longer pieces are not remembered.
 LONG_PIECE = 64
 _NEVER = 1 << 62
@@ -87,6 +89,7 @@ class Encoder:
         self.paths: list[tuple] = []
         #: What is left to emit if the text ends in a state.
         self.rest: list[bytes] = []
+        self.waits: dict[bytes, bytes] = {}
         self.steps: dict[int, int] = {}
         self.emitted: dict[int, bytes] = {}
         self._number((-1, 0, b""))
@@ -137,7 +140,9 @@ class Encoder:
                 paths += old[i], node
                 waiting.append(old[i + 2])
         final = len(commonprefix(waiting)) & ~3
-        flat = [part for i, tokens in enumerate(waiting) for part in (paths[2 * i], paths[2 * i + 1], tokens[final:])]
+        # States share equal lists of tokens, which are mostly empty or one token.
+        waits = [self.waits.setdefault(tokens[final:], tokens[final:]) for tokens in waiting]
+        flat = [part for i, tokens in enumerate(waits) for part in (paths[2 * i], paths[2 * i + 1], tokens)]
         # The last bit tells whether the step emits tokens.
         step = self.steps[state << 8 | byte] = self._number(tuple(flat)) << 1 | (final > 0)
         if final:
@@ -168,7 +173,7 @@ class Encoder:
         """The token ids of a text, without special tokens."""
         found, pieces = [], self.pieces
         for memory in (pieces, self.apart):
-            if len(memory) >= REMEMBERED:
+            if len(memory) >= REMEMBERED_PIECES:
                 memory.clear()
         for piece in self.split.findall(text):
             packed = pieces.get(piece)
@@ -218,7 +223,7 @@ class Decoder:
         for token in ids:
             step = steps.get((held, token))
             if step is None:
-                if len(steps) >= REMEMBERED:
+                if len(steps) >= REMEMBERED_PIECES:
                     steps.clear()
                 done, left = [], held
                 for byte in self.tokens[token]:

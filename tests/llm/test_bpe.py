@@ -46,6 +46,7 @@ def test_ids_are_those_of_the_library(spark, path, library):
 
 def test_little_memory_changes_no_ids(path, library, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED", 50)
+    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 20)
     encoder = bpe.Encoder(library._mergeable_ranks)
     for text in texts()[:3000]:
         assert encoder.encode(text).tolist() == library.encode_ordinary(text)
