@@ -2,7 +2,8 @@
 
 Every three consecutive lines are hashed as one window. A window that occurs more than once in
 the corpus stays where it occurs first (smallest document id, then place) and goes everywhere
-else; a line is removed if any such later window covers it.
+else; a line is removed if any such later window covers it, unless the window's first occurrence
+holds the line too: of five equal lines the first three stay.
 
 Web text often has a whole paragraph on one line, so long lines are folded first, at words whose
 hash is the lowest among ``FOLD`` neighbours. Folds depend on nearby words alone: a passage
@@ -105,25 +106,31 @@ def passage_windows(text: str, windows: list[int]) -> list[int]:
     return kept
 
 
-def without_windows(text: str, windows: list[int]) -> str:
-    """``text`` without the lines that the windows starting at these lines cover."""
+def without_windows(text: str, windows: list[int], kept_lines: dict[int, int] | None = None) -> str:
+    """``text`` without the lines that the windows starting at these lines cover. ``kept_lines``
+    tells how many lines at the start of a window stay (by default none)."""
     data = text.encode() + b"\n"
     bounds = [0, *folded_lines(data)[0][1:].tolist(), len(data)]
-    covered = {line for start in windows for line in range(start, start + WINDOW)}
+    covered = {line for start in windows for line in range(start + (kept_lines or {}).get(start, 0), start + WINDOW)}
     kept = b"".join(data[a:b] for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if i not in covered).decode()
     return kept.rstrip() if len(bounds) - 2 in covered else kept[:-1]
 
 
 def _later(found: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The first occurrence of each window, and all others. Rows repeated with the same id and
-    text are one occurrence."""
+    text are one occurrence. The others have their place times ``WINDOW`` plus the number of their
+    lines that the first occurrence holds as well."""
     found = found.drop_duplicates().sort_values(["window", "id", "text_hash", "at"])
-    later = found.duplicated("window")
-    return found[~later], found[later]
+    later = found.duplicated("window").to_numpy()
+    first = np.maximum.accumulate(np.where(later, 0, np.arange(len(found))))
+    text, at = found[["id", "text_hash"]].to_numpy(), found["at"].to_numpy()
+    shared = np.where((text == text[first]).all(axis=1), np.maximum(0, at[first] + WINDOW - at), 0)
+    return found[~later], found.assign(at=(at * WINDOW + shared).astype(np.int32))[later]
 
 
 def repeated_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Windows to remove, as (id, text_hash, at): all but the first occurrence of each.
+    """Windows to remove, as (id, text_hash, at): all but the first occurrence of each, with the
+    places that ``_later`` gives.
 
     Within a stretch of documents everything but a window's first occurrence is settled at once,
     so a window that stands in every document still sends one row per batch to its group.
@@ -180,9 +187,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     @F.pandas_udf("text string, windows array<int>")
     def cut(texts: pd.Series, at: pd.Series) -> pd.DataFrame:
-        found = [None if t is None else passage_windows(t, a) or None for t, a in zip(texts, at)]
-        return pd.DataFrame({"text": [w and without_windows(t, w) for t, w in zip(texts, found)], "windows": found},
-                            dtype=object)
+        found = [None if t is None else passage_windows(t, a // WINDOW) or None for t, a in zip(texts, at)]
+        cleaned = [w and without_windows(t, w, dict(zip((a // WINDOW).tolist(), (a % WINDOW).tolist())))
+                   for t, w, a in zip(texts, found, at)]
+        return pd.DataFrame({"text": cleaned, "windows": found}, dtype=object)
 
     joined = docs.drop("removed_windows").join(
         windows, (_id(doc_id) == F.col("__id")) & (F.xxhash64(text) == F.col("__hash")), "left")

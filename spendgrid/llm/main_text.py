@@ -21,8 +21,8 @@ from spendgrid.session import materialize
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++ | "[^"]*" | '[^']*' | ["'])*+)>? | <[!?/][^>]*>?""",
     re.DOTALL | re.VERBOSE)
-_CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTES = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is text up to the end tag, whatever it contains.
@@ -39,22 +39,43 @@ _BOILERPLATE_NAMES = re.compile(r"""(?:^|[\s_-])(?:
     search|comments?|replies|disqus|popup|modal|complementary|contentinfo|pagination|pager|widget
     )(?:$|[\s_\d-])""", re.IGNORECASE | re.VERBOSE)
 
+#: Words that say where boilerplate stands or what holds it. A name with any other word, such as
+#: ``share-price``, may be about the article's subject.
+_PLACES = set("""area bar block body bottom box button buttons container content form group inner item items left link
+    links list outer panel post posts right section side site slot top wrap wrapper""".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: What of an element's text is left out: nothing, all, or all but headings.
+_SHOWN, _SKIPPED, _HEADINGS_ONLY = range(3)
+
 #: Paths with a smaller share of a host's votes are not used; so there are 20 at most.
 MIN_VOTES = 0.05
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """A tag's attributes by name in lower case; of equal names the first counts."""
+    return {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTES.findall(source))}
+
+
+def _may_be_subject(names: str) -> bool:
+    """Whether every name that looks like boilerplate has a word of another kind."""
+    return not any(all(part in _PLACES or _BOILERPLATE_NAMES.fullmatch(part) for part in re.split(r"[_\d-]+", name.lower()) if part)
+                   for name in names.split() if _BOILERPLATE_NAMES.search(name))
+
+
 def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
     """The page's text blocks outside boilerplate, in order: the path of the containers around
     it, its text and how many characters of it are links.
 
     Elements named like boilerplate are left out, unless they turn out to be layout around the
-    article, as ``content-sidebar-wrap`` is."""
+    article, as ``content-sidebar-wrap`` is, or stand inside it, are named after something else too
+    and aren't mostly links. An article's own header gives its headings."""
     html = html or ""
     blocks: list[tuple[str, str, int]] = []
     owners: list[int] = []  # for each block, the innermost element named like boilerplate
-    named = [(0, False)]  # for each such element, the one around it, and whether it can be layout
+    # For each such element, the one around it, and whether it can be layout or part of the article.
+    named = [(0, False, False)]
     articles: set[int] = set()  # those that hold a heading or an article
-    stack: list[tuple[str, str, bool, int]] = []  # tag, container path, whether inside boilerplate, owner
+    stack: list[tuple[str, str, int, int]] = []  # tag, container path, what is left out, owner
     parts: list[str] = []
     links = at = 0
 
@@ -108,18 +129,27 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
                     break
                 if stack[depth][0] in _CONTAINERS | {"ul", "ol", "dl", "table"}:
                     break
-        _, path, skipped, owner = stack[-1] if stack else ("", "", False, 0)
-        names = " ".join(a or b or c for a, b, c in _CLASSES.findall(found[3]))
+        _, path, skipped, owner = stack[-1] if stack else ("", "", _SHOWN, 0)
+        attributes = _attributes(found[3]) if found[3] else {}
+        # Ids of headings and paragraphs are anchors made of their text.
+        told_by = ("class", "role") if tag in _HEADINGS or tag == "p" else ("class", "id", "role")
+        names = " ".join(attributes[name] for name in told_by if attributes.get(name))
         if tag in _CONTAINERS:
             label = ".".join([tag, *sorted(re.sub(r"\d+", "0", names).lower().split())])
             path = f"{path}>{label}" if path else label
-        skipped = skipped or tag in _BOILERPLATE_TAGS or bool(_HIDDEN.search(found[3]))
+        if skipped == _HEADINGS_ONLY and tag in _HEADINGS:
+            skipped = _SHOWN
+        if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or _UNSEEN.search(attributes.get("style", "")):
+            skipped = _SKIPPED
+        elif tag in _BOILERPLATE_TAGS and skipped != _SKIPPED:
+            skipped = _HEADINGS_ONLY if tag == "header" and any(t == "article" for t, *_ in stack) else _SKIPPED
         if tag not in ("html", "body") and _BOILERPLATE_NAMES.search(names):
-            if tag in _INLINE:
-                skipped = True
-            else:
-                named.append((owner, not any(_BOILERPLATE_NAMES.fullmatch(name) for name in names.split())))
+            in_article = any(t in ("article", "main") for t, *_ in stack) and _may_be_subject(names)
+            if tag not in _INLINE:
+                named.append((owner, not any(_BOILERPLATE_NAMES.fullmatch(name) for name in names.split()), in_article))
                 owner = len(named) - 1
+            elif not in_article:
+                skipped = _SKIPPED
         elif tag in ("h1", "main", "article") and not skipped:
             articles.add(owner)
         stack.append((tag, path, skipped, owner))
@@ -128,20 +158,33 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
     return [block for block, owner in zip(blocks, owners) if owner in kept]
 
 
-def _layout(blocks: list[tuple[str, str, int]], owners: list[int], named: list[tuple[int, bool]], articles: set[int]) -> set[int]:
+def _layout(blocks: list[tuple[str, str, int]], owners: list[int], named: list[tuple[int, bool, bool]], articles: set[int]) -> set[int]:
     """The elements named like boilerplate that hold most of the page's unlinked text, and those
     around them. One without a heading or article counts only if next to nothing is outside it:
-    long comments do not replace a short article."""
-    plain = [0] * len(named)
+    long comments do not replace a short article. Parts of the article stay with what is around them."""
+    plain, balance = [0] * len(named), [0] * len(named)
     for (_, text, links), owner in zip(blocks, owners):
         plain[owner] += max(0, len(text) - 2 * links)
-    kept, outside = {0}, plain[0]
+        balance[owner] += len(text) - 2 * links
+    kept = {0}
+
+    def keep_parts() -> int:
+        """Keep parts of the article whose surroundings are kept; returns the length of their text."""
+        added = 0
+        for i, (around, _, part) in enumerate(named):
+            if part and i not in kept and around in kept and balance[i] > 0:
+                kept.add(i)
+                added += plain[i]
+        return added
+
+    outside = plain[0] + keep_parts()
     for owner in sorted(range(1, len(named)), key=lambda i: (i not in articles, -plain[i])):
-        if plain[owner] > outside and (owner in articles or named[owner][1] and plain[owner] > 50 * outside):
+        if owner not in kept and plain[owner] > outside and (owner in articles or named[owner][1] and plain[owner] > 50 * outside):
             outside += plain[owner]
             while owner not in kept:
                 kept.add(owner)
                 owner = named[owner][0]
+    keep_parts()
     return kept
 
 

@@ -85,6 +85,26 @@ def test_windows_of_three_lines(spark):
         2: f"own two\n{shared}\nfourth line", 5: "own five", 7: "", 8: "second line\nthird line", 9: "x"}
 
 
+def test_of_equal_lines_the_first_window_stays(spark):
+    rows = [(1, "\n".join(["la la"] * 5)), (2, "\n".join(["la la"] * 4)), (3, "x\ny\nx\ny\nx\ny\nz")]
+    assert dict(cleaned(spark, rows)) == {1: "la la\nla la\nla la", 2: "", 3: "x\ny\nx\nz"}
+
+
+def test_same_as_comparing_all_windows(spark):
+    rng = random.Random(6)
+    rows = [(i, "\n".join(rng.choice("abcd") for _ in range(rng.randint(0, 9)))) for i in range(60)]
+    seen, expected = {}, {}
+    for i, text in rows:
+        lines = text.split("\n")
+        gone = set()
+        for at in range(len(lines) - 2):
+            first = seen.setdefault(tuple(lines[at:at + 3]), (i, at))
+            if first != (i, at):
+                gone |= {n for n in range(at, at + 3) if first[0] != i or n > first[1] + 2}
+        expected[i] = "\n".join(line for n, line in enumerate(lines) if n not in gone)
+    assert dict(cleaned(spark, rows)) == expected
+
+
 def test_repeats_nulls_and_missing_ids(spark):
     text = "a b\nc d\ne f"
     rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, ""), (None, "only\nhere\nthen")]

@@ -54,6 +54,26 @@ def test_an_article_inside_layout_named_like_boilerplate():
     assert text('<body><div class="ad">Buy</div><article></article></body>') == ""
 
 
+def test_parts_of_an_article_named_after_its_subject():
+    def text(inner):
+        page = f"<body><nav>Menu</nav><article><h1>Title</h1><p>First.</p>{inner}<p>Last.</p></article></body>"
+        return main_text.container_text(main_text.page_blocks(page), None).removeprefix("Title\nFirst.").removesuffix("Last.").strip()
+
+    for kept in ('<h2 id="related-work">Kept</h2>', '<section id="social-impact"><p>Kept</p></section>', '<p title="a hidden gem">Kept</p>',
+                 '<p data-id="search">Kept</p>', '<div class="share-price">Kept</div>', '<p id="newsletter">Kept</p>'):
+        assert text(kept) == "Kept", kept
+    for gone in ('<div class="related-posts"><p>Gone</p></div>', '<p hidden>Gone</p>', '<div class="social-share">Gone</div>',
+                 '<div class="share-price"><a href="/">Gone</a></div>', '<p class="ad">Gone</p>', '<div role="search">Gone</div>',
+                 '<p aria-hidden="true">Gone</p>', '<div style="color:red; display: none">Gone</div>', '<div id="comments">Gone</div>'):
+        assert text(gone) == "", gone
+
+
+def test_an_articles_own_header_gives_its_headings():
+    page = ("<body><header><h1>Site</h1></header><article><header><h1>Title</h1><p>By line</p><nav><h2>Menu</h2></nav></header>"
+            "<p>Text.</p></article></body>")
+    assert main_text.container_text(main_text.page_blocks(page), None) == "Title\nText."
+
+
 def test_odd_pages(spark):
     rows = [(None, None), (None, ""), ("b", "plain &lt; text"), ("c", "<p>open <i>tag"), ("d", "<div><p>cut <a href='x"),
             ("e", "a < b & c <!-- never closed <p>x</p>"), ("f", "<div>" * 3000 + "deep"), ("g", "</p></div><p>x</p></body>y")]
