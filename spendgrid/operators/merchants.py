@@ -119,13 +119,14 @@ def rule_overlap_report(invoices: DataFrame, book: RuleBook) -> DataFrame:
 def rule_hit_counts(invoices: DataFrame, rules: DataFrame, book: RuleBook) -> DataFrame:
     """Per rule: rows it matches, rows it wins and distinct places it wins.
 
-    Works on distinct place names with their row counts; one ``posexplode`` of each name's
+    Works on distinct place names with their row counts; one outer explode (an inner one would add a
+    filter that searches every rule again) of each name's
     matches (position 0 is the winner) feeds a single aggregation, so the explode is bounded
     by (distinct names x rules) rather than by invoice rows.
     """
     hits = (
         _place_matches(invoices, book)
-        .select("row_count", F.posexplode("matches").alias("pos", "hit"))
+        .select("row_count", F.posexplode_outer("matches").alias("pos", "hit"))
         .groupBy(F.col("hit.priority").alias("priority"))
         .agg(
             F.sum("row_count").alias("matching_rows"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendgrid.functions.columns import observation
 from spendgrid.functions.rules import RuleBook
-from spendgrid.labels import OUT_GROUP, TillLabels
+from spendgrid.labels import IN_GROUP, TillLabels
 from spendgrid.operators.conform import unified_transactions
 from spendgrid.operators.merchants import merchant_dimension
 from spendgrid.operators.overrides import NEWEST
@@ -65,7 +65,8 @@ def ingest_transactions(spark: SparkSession, source_dir: str, fact_root: str | N
 
     The fact store lives under ``fact_root`` (a new working folder by default). A new store
     is first loaded from the source folder's ``txn_fact``; an existing one is used as it is.
-    The run then rewrites only the partitions holding the keys of the feed rows.
+    The run then rewrites only the partitions holding the keys of the feed rows, and leaves its rows
+    and failures per quality check in ``_gate_counts`` beside the fact.
     """
     from spendgrid.session import work_dir
 
@@ -73,7 +74,10 @@ def ingest_transactions(spark: SparkSession, source_dir: str, fact_root: str | N
     store = FactStore(spark, fact_root or work_dir(spark, "fact"))
     if not store.exists():
         store.initialize(sources.fact, reduce=False)
-    ingest_batch(spark, sources, store)
+    gate = ingest_batch(spark, sources, store).gate
+    (spark.createDataFrame([(check, gate.rows_in, failed) for check, failed in gate.failures.items()],
+                           "check_name string, checked_rows bigint, failed_rows bigint")
+     .coalesce(1).write.mode("overwrite").parquet(f"{store.path}/_gate_counts"))
     return store.read()
 
 
@@ -105,7 +109,7 @@ def reapply_late_overrides(spark: SparkSession, source_dir: str, fact_root: str
     store = FactStore(spark, fact_root or work_dir(spark, "repaired-fact"))
     if not store.exists():
         store.initialize(sources.fact, reduce=False)
-    outside = store.read().where(F.col("affiliation_type") == OUT_GROUP)
-    changed = repaired(outside, sources.group_lines).where(F.col("affiliation_type") != OUT_GROUP)
+    others = store.read().where(~F.col("affiliation_type").eqNullSafe(IN_GROUP))
+    changed = repaired(others, sources.group_lines).where(F.col("affiliation_type") == IN_GROUP)
     store.rewrite(changed, lambda rows: repaired(rows, sources.group_lines))
     return store.read()

@@ -216,12 +216,17 @@ def _fact_month_filter(months: list):
     return cond
 
 
-def refresh_marts(spark: SparkSession, fact: DataFrame, root: str, as_of, run_ts) -> DataFrame:
-    """Full refresh of the eleven tables under ``root``; returns (mart, row_count)."""
+def refresh_marts(spark: SparkSession, fact: DataFrame, root: str, as_of, run_ts,
+                  fingerprints: dict | None = None) -> DataFrame:
+    """Full refresh of the eleven tables under ``root``; returns (mart, row_count).
+
+    Reads the fact once. With ``fingerprints`` of its months a later incremental refresh can tell
+    what has changed since; without them it starts with a full refresh of its own.
+    """
     store = MartStore(spark, root)
     _write_state(spark, root, {}, as_of, run_ts)
     written = _refresh(spark, fact, store, as_of, run_ts, None, rebuild_all=True)
-    _write_state(spark, root, scanned_fingerprints(fact), as_of, run_ts)
+    _write_state(spark, root, fingerprints or {}, as_of, run_ts)
     return spark.createDataFrame([(n, written[n]) for n in MART_TABLES], "mart string, row_count bigint")
 
 

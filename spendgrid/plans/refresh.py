@@ -36,8 +36,7 @@ def export_months(spark: SparkSession, fact: DataFrame, target: str) -> DataFram
 
     A manifest of per-month fingerprints written beside the data tells which months differ
     from the previous export; unchanged months keep their files. If a month has left the fact, the
-    whole export is replaced. Returns the months written
-    with their row counts and amounts.
+    whole export is replaced. Returns the months written, with their row counts and amounts.
     """
     rows = fact.select(*FACT_COLUMNS)
     per_month = rows.groupBy(month_start("transaction_date").alias(MONTH)).agg(
@@ -53,6 +52,8 @@ def export_months(spark: SparkSession, fact: DataFrame, target: str) -> DataFram
         before = {r[MONTH]: (r["rows"], r["h1"], r["h2"]) for r in spark.read.parquet(manifest_path).collect()}
     changed = [r for r in per_month if before.get(r[MONTH]) != (r["rows"], r["h1"], r["h2"])]
     vanished = before.keys() - {r[MONTH] for r in per_month}
+    if vanished:
+        changed = per_month
     if changed or vanished:
         dated = rows.withColumn(MONTH, month_start("transaction_date"))
         written = dated if vanished else dated.where(_month_filter([r[MONTH] for r in changed]))

@@ -2,7 +2,8 @@
 
 The till and invoice landing folders are read as file streams with declared schemas; the
 invoice stream is labelled by the rule book and the merchant dimension (a stream-static
-broadcast join). In ``foreachBatch`` each micro-batch then
+broadcast join). In ``foreachBatch`` each micro-batch is
+written once, so that its rows are labelled once for counting and merging, and then
 
 1. applies the in-group override with same-batch scope: an invoice row is in-group when the
    listing table holds its number, line 001 and the same arrival time. The listing folder is
@@ -22,6 +23,7 @@ run without new files commits nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +35,7 @@ from spendgrid.operators.conform import FEED, INVOICE_FEED, conform_invoices, co
 from spendgrid.operators.merchants import label_invoices, merchant_dimension
 from spendgrid.operators.overrides import flag_listed, same_batch_keys
 from spendgrid.operators.quality import default_checks, failures_by_arrival, gate
-from spendgrid.plans.fact_store import FactStore
+from spendgrid.plans.fact_store import FactStore, _remove_own_dir
 from spendgrid.sources.schemas import FACT_COLUMNS, GROUP_LINES, INVOICES, TILL
 
 GATE_COUNTS = "_ingest_dt timestamp, check_name string, checked_rows bigint, failed_rows bigint"
@@ -83,6 +85,9 @@ def apply_batch_overrides(batch: DataFrame, lines: DataFrame) -> DataFrame:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lines: DataFrame,
                   store: FactStore, metrics_dir: str) -> None:
+    conformed_dir = f"{store.path}/_conformed/{uuid.uuid4().hex}"
+    batch.write.parquet(conformed_dir)
+    batch = spark.read.schema(batch.schema).parquet(conformed_dir)
     counts_dir = f"{metrics_dir.rstrip('/')}/batch_id={batch_id}"
     failures_by_arrival(batch).coalesce(1).write.mode("overwrite").parquet(counts_dir)
     arrivals = spark.read.schema(GATE_COUNTS).parquet(counts_dir).agg(
@@ -91,6 +96,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lines: D
     current = lines.where(F.col("_ingest_dt").between(
         F.timestamp_micros(F.lit(arrivals["first"]).cast("long")), F.timestamp_micros(F.lit(arrivals["last"]).cast("long"))))
     store.upsert(gate(apply_batch_overrides(batch, current)).select(*FACT_COLUMNS))
+    _remove_own_dir(spark, conformed_dir)
 
 
 def incremental_ingest(spark: SparkSession, landing: Landing, rules: DataFrame, store: FactStore,

@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendgrid.plans import marts
 from spendgrid.plans.fact_store import FactStore, _with_partitions
@@ -374,7 +375,8 @@ def test_a_month_that_left_the_fact_leaves_the_export(spark, tmp_path):
     rows = [(G, "A", dt.date(2025, m, 5), "T1", 10, B1) for m in (1, 2)]
     target = str(tmp_path / "export")
     export_months(spark, fact_rows(spark, rows), target)
-    assert export_months(spark, fact_rows(spark, rows[:1]), target).count() == 0
+    written = export_months(spark, fact_rows(spark, rows[:1]), target).collect()
+    assert [tuple(r) for r in written] == [(dt.date(2025, 1, 1), 1, 10)]
     assert spark_rows(spark.read.parquet(f"{target}/data").select(*FACT.fieldNames())) == spark_rows(fact_rows(spark, rows[:1]))
 
 
@@ -391,3 +393,28 @@ def test_the_scheduled_job_counts_to_today_unless_told(spark, tmp_path, monkeypa
     job.daily_member_spend(spark, landing, rules, str(tmp_path), run_ts=late, time_zone="UTC")
     job.daily_member_spend(spark, landing, rules, str(tmp_path), AS_OF)
     assert seen == [dt.date(2026, 3, 2), dt.date(2026, 3, 1), AS_OF]
+
+
+def test_late_listings_repair_any_other_affiliation(spark, tmp_path):
+    """The third label is made up for the test."""
+    from spendgrid.plans.ingest import reapply_late_overrides
+
+    store = FactStore(spark, str(tmp_path / "fact"))
+    given = fact_rows(spark, [(G, "A", dt.date(2025, 1, 5), i, 10, B1) for i in ("L1", "L2", "X")])
+    store.initialize(given.withColumn("affiliation_type", F.when(F.col("transaction_id") == "L1", "partner").otherwise("集團外")))
+    source = tmp_path / "source"
+    spark.createDataFrame([(i, "001", "", 1, B2) for i in ("L1", "L2")], GROUP_LINES).write.parquet(
+        str(source / "group_invoice_lines.parquet"))
+    repaired = reapply_late_overrides(spark, str(source), fact_root=str(tmp_path / "fact"))
+    assert {r.transaction_id: r.affiliation_type for r in repaired.collect()} == {"L1": "集團內", "L2": "集團內", "X": "集團外"}
+
+
+def test_batch_ingestion_keeps_its_gate_counts(spark, tmp_path):
+    from spendgrid.plans.ingest import ingest_transactions
+
+    from tests.conftest import data_dir
+
+    ingest_transactions(spark, data_dir("sf0.001"), fact_root=str(tmp_path / "fact"))
+    counts = {r.check_name: r for r in spark.read.parquet(str(tmp_path / "fact/_gate_counts")).collect()}
+    assert set(counts) == {"valid_amount", "valid_gid"}
+    assert all(0 < r.failed_rows < r.checked_rows for r in counts.values())
