@@ -27,7 +27,7 @@ WINDOW = 3
 #: unrelated texts share by chance, and fewer than any passage of over ``5 * FOLD`` words has.
 MIN_WORDS = 13
 #: Text per group of window hashes; the number of groups follows the input.
-GROUP_BYTES = 64_000_000
+GROUP_BYTES = 32_000_000
 #: Characters that are hashed at a time.
 GROUP_CHARS = 1_000_000
 _FACTOR = 0x9E3779B185EBCA87
