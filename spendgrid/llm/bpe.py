@@ -19,7 +19,7 @@ from functools import lru_cache
 from os.path import commonprefix
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States that a worker remembers, and whole pieces, pairs of tokens and steps of decoding; beyond
 #: that it starts anew. A forgotten piece is cheap as long as its states are there.
-REMEMBERED = 280_000
+REMEMBERED = 250_000
 REMEMBERED_PIECES = 60_000
 #: Longer pieces are not remembered.
 LONG_PIECE = 64
@@ -262,10 +262,12 @@ def with_token_ids(docs: DataFrame, ranks_file: str, text: str = "text", split:
     text. Rows are independent, so repeated ones get equal ids."""
     ranks = _shared_ranks(docs, ranks_file)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(ranks.value, split)
-        return pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
+        found = [encoder.encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
 
     return docs.withColumn("token_ids", encode(text))
 
@@ -275,10 +277,10 @@ def with_decoded_text(docs: DataFrame, ranks_file: str, token_ids: str = "token_
     name. Null and empty lists give an empty text, invalid UTF-8 gives U+FFFD."""
     ranks = _shared_ranks(docs, ranks_file)
 
-    @F.pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
         decoder = _decoder(ranks.value)
-        return pd.Series(["" if ids is None else decoder.feed(np.asarray(ids).tolist()) + decoder.close() for ids in lists],
-                         dtype=object)
+        return pa.array((decoder.feed(ids.values.to_numpy().tolist() if ids.is_valid else ()) + decoder.close() for ids in lists),
+                        pa.string())
 
     return docs.withColumn("decoded", decode(token_ids))
