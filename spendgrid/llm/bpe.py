@@ -29,7 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: States that a worker remembers, and whole pieces, pairs of tokens and steps of decoding; beyond
 #: that it starts anew. A forgotten piece is cheap as long as its states are there.
 REMEMBERED = 250_000
-REMEMBERED_PIECES = 60_000
+REMEMBERED_PIECES = 200_000
 #: Longer pieces are not remembered.
 LONG_PIECE = 64
 _NEVER = 1 << 62
@@ -53,7 +53,6 @@ class Encoder:
         self.split = regex.compile(split)
         self.ranks = ranks
         self._compile()
-        self.apart: dict[int, bool] = {}
         self.pieces: dict[str, bytes] = {}
         self._forget_states()
 
@@ -87,9 +86,6 @@ class Encoder:
     def _forget_states(self) -> None:
         self.numbers: dict[tuple, int] = {}
         self.paths: list[tuple] = []
-        #: What is left to emit if the text ends in a state.
-        self.rest: list[bytes] = []
-        self.waits: dict[bytes, bytes] = {}
         self.steps: dict[int, int] = {}
         self.emitted: dict[int, bytes] = {}
         self._number((-1, 0, b""))
@@ -98,7 +94,6 @@ class Encoder:
         number = self.numbers.setdefault(paths, len(self.paths))
         if number == len(self.paths):
             self.paths.append(paths)
-            self.rest.append(next(paths[i + 1] for i in range(1, len(paths), 3) if paths[i] == 0))
         return number
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -120,33 +115,29 @@ class Encoder:
                 before, right = right + 1, self.halves[right][0]
 
     def _step(self, state: int, byte: int) -> int:
-        """Extend all paths of a state by a byte and remember what can be emitted."""
-        paths, waiting = [], []
-        old = self.paths[state]
+        """Extend all paths of a state by a byte and remember what can be emitted.
+
+        The bytes so far have one encoding, so only one path can end here; it comes last."""
+        children, inner, old = self.children, self.inner, self.paths[state]
+        paths, ended = [], -1
         for i in range(0, len(old), 3):
-            node = self.children.get(old[i + 1] << 8 | byte)
+            node = children.get(old[i + 1] << 8 | byte)
             if node is None:
                 continue
-            token = self.token_at[node]
-            if token >= 0:
-                pair = old[i] << 32 | token
-                apart = old[i] < 0 or self.apart.get(pair)
-                if apart is None:
-                    apart = self.apart[pair] = self._stay_apart(old[i], token)
-                if apart:
-                    paths += token, 0
-                    waiting.append(old[i + 2] + token.to_bytes(4, "little"))
-            if node in self.inner:
-                paths += old[i], node
-                waiting.append(old[i + 2])
-        final = len(commonprefix(waiting)) & ~3
-        # States share equal lists of tokens, which are mostly empty or one token.
-        waits = [self.waits.setdefault(tokens[final:], tokens[final:]) for tokens in waiting]
-        flat = [part for i, tokens in enumerate(waits) for part in (paths[2 * i], paths[2 * i + 1], tokens)]
-        # The last bit tells whether the step emits tokens.
-        step = self.steps[state << 8 | byte] = self._number(tuple(flat)) << 1 | (final > 0)
+            if ended < 0:
+                token = self.token_at[node]
+                if token >= 0 and (old[i] < 0 or self._stay_apart(old[i], token)):
+                    ended, tokens = token, old[i + 2] + token.to_bytes(4, "little")
+            if node in inner:
+                paths += old[i], node, old[i + 2]
+        paths += ended, 0, tokens
+        # Oldest paths come first and mostly wait for nothing.
+        final = len(commonprefix(paths[2::3])) & ~3 if paths[2] else 0
         if final:
-            self.emitted[state << 8 | byte] = waiting[0][:final]
+            self.emitted[state << 8 | byte] = tokens[:final]
+            paths[2::3] = [waiting[final:] for waiting in paths[2::3]]
+        # The last bit tells whether the step emits tokens.
+        step = self.steps[state << 8 | byte] = self._number(tuple(paths)) << 1 | (final > 0)
         return step
 
     def piece_ids(self, data: bytes) -> bytes:
@@ -167,21 +158,21 @@ class Encoder:
             if step & 1:
                 found.append(self.emitted[key])
             state = step >> 1
-        return b"".join(found) + self.rest[state]
+        return b"".join(found) + self.paths[state][-1]
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text, without special tokens."""
-        found, pieces = [], self.pieces
-        for memory in (pieces, self.apart):
-            if len(memory) >= REMEMBERED_PIECES:
-                memory.clear()
-        for piece in self.split.findall(text):
-            packed = pieces.get(piece)
+        pieces = self.pieces
+        if len(pieces) >= REMEMBERED_PIECES:
+            pieces.clear()
+        parts = self.split.findall(text)
+        found = list(map(pieces.get, parts))
+        for i, packed in enumerate(found):
             if packed is None:
-                packed = self.piece_ids(piece.encode())
+                piece = parts[i]
+                found[i] = pieces.get(piece) or self.piece_ids(piece.encode())
                 if len(piece) <= LONG_PIECE:
-                    pieces[piece] = packed
-            found.append(packed)
+                    pieces[piece] = found[i]
         return np.frombuffer(b"".join(found), "<i4")
 
 
