@@ -38,7 +38,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
             "high_volume_members", "merchant_cross_shopping", "member_lifetime_summary",
             "future_dated_transactions", "rfm_quintile_scores", "rfm_kmeans_segments",
         ]),
-        (history, ["relabel_fact_by_rule_history", "rule_change_impact", "transaction_version_history",
+        (history, ["relabel_fact_by_rule_history", "rule_change_impact", "transaction_version_history", "sales_as_published",
                    "member_rfm_history", "member_cohort_value", "till_invoice_double_counts", "member_repurchase_model"]),
         (refresh, ["refresh_marts", "refresh_marts_incremental", "export_fact_by_month",
                    "materialize_table"]),

@@ -11,6 +11,7 @@ from spendgrid.functions.rules import RuleBook
 from spendgrid.operators import member_history, repurchase, rule_history, value, versions
 from spendgrid.operators.overrides import SAME_BATCH
 from spendgrid.operators.rule_history import RuleHistory
+from spendgrid.plans import expected_sql
 from spendgrid.plans.ingest import gated_transactions
 from spendgrid.plans.params import DEFAULT_AS_OF, DEFAULT_CUT_OFF
 from spendgrid.session import work_dir
@@ -37,11 +38,47 @@ def rule_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
         sources.fact, RuleBook.from_frame(sources.rules), RuleHistory.from_frame(sources.rule_versions).newest)
 
 
+def _all_versions(sources: Sources) -> DataFrame:
+    return gated_transactions(sources, scope=SAME_BATCH).unionByName(sources.fact)
+
+
 def transaction_version_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Every version of every transaction with the time in which it was current, written as a table."""
-    sources = Sources(spark, source_dir)
-    arrived = gated_transactions(sources, scope=SAME_BATCH).unionByName(sources.fact)
-    return _written(spark, versions.version_history(arrived), target or work_dir(spark, "transaction-history"))
+    history = versions.version_history(_all_versions(Sources(spark, source_dir)))
+    return _written(spark, history, target or work_dir(spark, "transaction-history"))
+
+
+def sales_as_published(spark: SparkSession, source_dir: str, last: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly merchant sales as they stood at each later month end, to show how late, corrected and
+    re-sent transactions moved published figures."""
+    return versions.sales_as_published(_all_versions(Sources(spark, source_dir)), last)
+
+
+#: What ``sales_as_published`` returns: the versions standing at every single month end, summed.
+SALES_AS_PUBLISHED_SQL = f"""
+WITH history AS ({expected_sql("transaction_version_history")}),
+ends AS (
+    SELECT last_day(CAST(m AS DATE)) AS month_end
+    FROM generate_series((SELECT date_trunc('month', min(valid_from) AT TIME ZONE 'UTC') FROM history),
+                         TIMESTAMP '{DEFAULT_AS_OF}', INTERVAL 1 MONTH) s(m)
+),
+standing AS (
+    SELECT month_end, date_trunc('month', transaction_date)::DATE AS transaction_month, merchant_name, transaction_id, transaction_amount
+    FROM history JOIN ends ON CAST(valid_from AT TIME ZONE 'UTC' AS DATE) <= month_end
+    QUALIFY row_number() OVER (PARTITION BY month_end, gid, transaction_id, transaction_date
+        ORDER BY valid_from DESC, transaction_amount DESC NULLS LAST, merchant_name DESC NULLS LAST) = 1
+),
+sums AS (
+    SELECT transaction_month, merchant_name, month_end, count(transaction_id) AS transactions, sum(transaction_amount) AS amount
+    FROM standing GROUP BY ALL
+),
+firsts AS (SELECT transaction_month, merchant_name, min(month_end) AS first_end FROM sums GROUP BY ALL)
+SELECT f.transaction_month, f.merchant_name, e.month_end, coalesce(transactions, 0), coalesce(amount, 0),
+       coalesce(amount, 0) - lag(coalesce(amount, 0)) OVER (PARTITION BY f.transaction_month, f.merchant_name ORDER BY e.month_end)
+FROM firsts f JOIN ends e ON e.month_end >= first_end
+LEFT JOIN sums s ON s.transaction_month IS NOT DISTINCT FROM f.transaction_month AND s.merchant_name = f.merchant_name
+    AND s.month_end = e.month_end
+"""
 
 
 def member_rfm_history(spark: SparkSession, source_dir: str, last: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -153,3 +153,16 @@ def test_a_version_goes_on_where_it_stopped(spark, tmp_path):
     assert [(r.live_rows, r.rebuilt_rows, r.live_only, r.rebuilt_only, r.changed_rows) for r in report] == [(1, 2, 0, 1, 1)]
     assert spark.table(replay_version(spark, tables, 2, f"{tmp_path}/state")).count() == 2
     assert spark.table(tables.fact).count() == 1
+
+
+def test_published_sales_follow_late_corrections(spark):
+    june = lambda day: dt.datetime(2025, 6, day, 23, 59, tzinfo=dt.timezone.utc)
+    fact = facts(spark, row(amount=10, arrived=june(1)), row(amount=12, arrived=june(30)),  # corrected within June
+                 row(amount=12, arrived=june(30)),  # a repeat
+                 row(merchant="Blue", amount=12, arrived=at(31)),  # moved to another merchant in July
+                 row(ident=None, amount=5, arrived=dt.datetime(2025, 9, 2, tzinfo=dt.timezone.utc)),
+                 row(ident="later", amount=99, arrived=dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)))
+    found = {(r.merchant_name, r.month_end.month): tuple(r)[3:] for r in versions.sales_as_published(fact, D(2025, 9, 30)).collect()}
+    assert found == {("Red", 6): (1, 12, None), ("Red", 7): (0, 0, -12), ("Red", 8): (0, 0, 0), ("Red", 9): (0, 5, 5),
+                     ("Blue", 7): (1, 12, None), ("Blue", 8): (1, 12, 0), ("Blue", 9): (1, 12, 0)}
+    assert versions.sales_as_published(fact.where("false"), D(2025, 9, 30)).count() == 0

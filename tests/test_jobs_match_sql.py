@@ -5,6 +5,7 @@ import pytest
 
 from spendgrid.plans import expected_sql
 from spendgrid.plans.catalog import JOBS
+from spendgrid.plans.history import SALES_AS_PUBLISHED_SQL
 from spendgrid.plans.refresh import REFRESH_MARTS_COUNTS_SQL
 
 from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, spark_rows
@@ -29,3 +30,9 @@ def test_job_matches_sql(spark, ducks, name, folder):
 def test_refresh_counts_match_sql(spark, ducks, name):
     df = JOBS[name](spark, data_dir("sf0.01"))
     assert_same_rows(spark_rows(df), duck_rows(ducks["sf0.01"], REFRESH_MARTS_COUNTS_SQL), name)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_published_sales_match_sql(spark, ducks, folder):
+    df = JOBS["sales_as_published"](spark, data_dir(folder))
+    assert_same_rows(spark_rows(df), duck_rows(ducks[folder], SALES_AS_PUBLISHED_SQL), folder)
