@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 #: How the byte-level vocabularies split a text; each match is encoded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States that a worker remembers, and whole pieces, pairs of tokens and steps of decoding; beyond
-#: that it starts anew. A forgotten piece is cheap as long as its states are there.
-REMEMBERED = 250_000
-REMEMBERED_PIECES = 200_000
+#: States that a worker remembers, whole pieces, and unfinished characters in decoding; beyond that
+#: it starts anew. A forgotten piece is cheap as long as its states are there.
+REMEMBERED = 350_000
+REMEMBERED_PIECES = 400_000
+REMEMBERED_STARTS = 5_000
 #: Longer pieces are not remembered.
 LONG_PIECE = 64
 _NEVER = 1 << 62
@@ -205,24 +206,29 @@ class Decoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.steps: dict[tuple[bytes, int], tuple[str, bytes]] = {}
+        #: By held bytes and token: the completed text and the bytes held then.
+        self.steps: dict[bytes, dict[int, tuple[str, bytes]]] = {}
         self.held = b""
 
+    def _step(self, held: bytes, token: int) -> tuple[str, bytes]:
+        done, left = [], held
+        for byte in self.tokens[token]:
+            text, left = utf8_step(left, byte)
+            done.append(text)
+        step = self.steps[held][token] = "".join(done), left
+        return step
+
     def feed(self, ids: Iterable[int]) -> str:
         """The text that these tokens complete."""
-        texts, held, steps = [], self.held, self.steps
+        texts, held = [], self.held
+        if len(self.steps) >= REMEMBERED_STARTS:
+            self.steps.clear()
+        steps = self.steps.setdefault(held, {})
         for token in ids:
-            step = steps.get((held, token))
-            if step is None:
-                if len(steps) >= REMEMBERED_PIECES:
-                    steps.clear()
-                done, left = [], held
-                for byte in self.tokens[token]:
-                    text, left = utf8_step(left, byte)
-                    done.append(text)
-                step = steps[held, token] = "".join(done), left
-            text, held = step
+            text, left = steps.get(token) or self._step(held, token)
             texts.append(text)
+            if left != held:
+                held, steps = left, self.steps.setdefault(left, {})
         self.held = held
         return "".join(texts)
 
