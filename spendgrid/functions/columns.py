@@ -5,6 +5,8 @@ All of them stay inside Spark's code-generated expressions; none calls Python pe
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,3 +60,13 @@ def positive_amount(amount: str | Column) -> Column:
 def member_id_valid(gid: str | Column, lengths: tuple[int, ...] = MEMBER_ID_LENGTHS) -> Column:
     """True when the member id has one of the valid lengths in characters; null fails."""
     return F.coalesce(F.length(col(gid)).isin(*lengths), F.lit(False))
+
+
+def trimmed(text: str | Column) -> Column:
+    """A text without Unicode white space at either end; null stays null."""
+    return F.regexp_replace(col(text), r"(?U)^\s+|\s+$", "")
+
+
+def member_key(gid: str | Column) -> Column:
+    """What the spellings of one member id have in common: the id trimmed, with A-Z in lower case."""
+    return F.translate(trimmed(gid), string.ascii_uppercase, string.ascii_lowercase)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendgrid.plans import activity_reports, feeds, history, ingest, member_reports, refresh
+from spendgrid.plans import activity_reports, erasure, feeds, history, ingest, member_reports, refresh
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: getattr(module, name)
@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         ]),
         (history, ["relabel_fact_by_rule_history", "rule_change_impact", "transaction_version_history", "sales_as_published",
                    "member_rfm_history", "member_cohort_value", "till_invoice_double_counts", "member_repurchase_model"]),
+        (erasure, ["erase_members"]),
         (refresh, ["refresh_marts", "refresh_marts_incremental", "export_fact_by_month",
                    "materialize_table"]),
     )

@@ -19,10 +19,11 @@ A staging folder that Spark committed (it holds the ``_SUCCESS`` marker) has the
 content of its partitions; if the process dies while copying it over the fact, the store
 re-applies it before its next upsert and marks it ``_APPLIED``.
 
-The bucket count is fixed when the store is created and kept in its ``_layout`` record. By
-default it is sized from the input: total input bytes per month divided by a target
+A new store sizes its buckets from the input: total input bytes per month divided by a target
 partition size (1 GiB), so a small fact gets one bucket per month and a 100 TB fact about a
-thousand; larger partitions keep the number of folders a reader must list in check.
+thousand; larger partitions keep the number of folders a reader must list in check. A month that
+outgrows its buckets gets twice as many, or more, when a batch next touches it: that batch rewrites
+the whole month, later ones only the smaller partitions again. The counts are kept in ``_layout``.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendgrid.functions.columns import month_start
+from spendgrid.functions.columns import member_key, month_start
+from spendgrid.operators.erasure import without_members
 from spendgrid.operators.upsert import latest_per_key
 from spendgrid.sources.schemas import FACT, FACT_COLUMNS, FACT_KEY
 
@@ -49,15 +51,26 @@ TARGET_PARTITION_BYTES = 1024 * 1024 * 1024
 FACT_WITH_MONTH = T.StructType(FACT.fields + [T.StructField(MONTH, T.DateType(), True)])
 STORED = T.StructType(FACT_WITH_MONTH.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Buckets per month folder; the row without a month holds for all months that have none.
+LAYOUT = "month string, buckets int"
 
 
 def _with_month(df: DataFrame) -> DataFrame:
     return df.select(*FACT_COLUMNS).withColumn(MONTH, month_start("transaction_date"))
 
 
-def _with_partitions(df: DataFrame, buckets: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64(*FACT_KEY), F.lit(buckets)).cast("int")
-    return _with_month(df).withColumn(BUCKET, bucket)
+def _month_folder(month: dt.date | None) -> str:
+    return NULL_PARTITION if month is None else month.isoformat()
+
+
+def _with_partitions(df: DataFrame, buckets: int, grown: dict[str, int] | None = None) -> DataFrame:
+    """``df`` with its month and bucket. ``grown`` has the months with another count than ``buckets``."""
+    count = F.lit(buckets)
+    if grown:
+        counts = F.create_map(*[F.lit(x) for item in grown.items() for x in item])
+        folder = F.coalesce(F.col(MONTH).cast("string"), F.lit(NULL_PARTITION))
+        count = F.coalesce(F.try_element_at(counts, folder), count)
+    return _with_month(df).withColumn(BUCKET, F.pmod(F.xxhash64(*FACT_KEY), count).cast("int"))
 
 
 def _month_filter(months: list[dt.date | None]) -> Column:
@@ -98,14 +111,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads, from file-system metadata only."""
-    total = 0
+    """Total size of the files a DataFrame reads, from one listing per folder."""
+    names: dict[str, set[str]] = defaultdict(set)
     for f in df.inputFiles():
-        hpath, fs = _hadoop_path(spark, f)
-        total += int(fs.getFileStatus(hpath).getLen())
+        folder, name = f.rsplit("/", 1)
+        names[folder].add(name)
+    total = 0
+    for folder, wanted in names.items():
+        hpath, fs = _hadoop_path(spark, folder)
+        total += sum(int(s.getLen()) for s in fs.listStatus(hpath) if s.getPath().getName() in wanted)
     return total
 
 
+def _folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below a folder; 0 if there is none."""
+    hpath, fs = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
 def choose_buckets(spark: SparkSession, fact: DataFrame,
                    target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Buckets per month so that one partition holds about ``target_bytes`` of input."""
@@ -134,10 +157,12 @@ def _touched_partitions(files: list[str]) -> set[tuple[dt.date | None, int]]:
 class FactStore:
     """Current-state fact at ``path``, partitioned by month and key bucket."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None,
+                 partition_bytes: int = TARGET_PARTITION_BYTES):
         self.spark = spark
         self.path = path.rstrip("/")
         self._buckets = buckets
+        self.partition_bytes = partition_bytes
 
     @property
     def layout_path(self) -> str:
@@ -145,16 +170,25 @@ class FactStore:
 
     @property
     def buckets(self) -> int:
-        """Buckets per month: as given, else as recorded by the store, else one."""
+        """Buckets of a month that has not grown: as given, else as recorded by the store, else one."""
         if self._buckets is None:
-            if _exists(self.spark, self.layout_path):
-                self._buckets = int(self.spark.read.parquet(self.layout_path).first()["buckets"])
-            else:
-                self._buckets = 1
+            self._buckets = self._layout().get(None, 1)
         return self._buckets
 
+    def _layout(self) -> dict[str | None, int]:
+        """Recorded bucket counts by month folder. Counts only grow, so the greatest is in force."""
+        counts: dict[str | None, int] = {}
+        if _exists(self.spark, self.layout_path):
+            for r in self.spark.read.schema(LAYOUT).parquet(self.layout_path).collect():
+                counts[r["month"]] = max(r["buckets"], counts.get(r["month"], 0))
+        return counts
+
+    def grown_months(self) -> dict[str, int]:
+        """Bucket counts of the months that outgrew ``buckets``, by month folder."""
+        return {month: n for month, n in self._layout().items() if month is not None}
+
     def _record_layout(self) -> None:
-        (self.spark.createDataFrame([(self.buckets,)], "buckets int")
+        (self.spark.createDataFrame([(None, self.buckets)], LAYOUT)
          .coalesce(1).write.mode("overwrite").parquet(self.layout_path))
 
     @property
@@ -166,6 +200,20 @@ class FactStore:
         hpath, fs = _hadoop_path(self.spark, f"{self.path}/_LOADED")
         return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).getLen() > 0
 
+    @property
+    def _excluded_path(self) -> str:
+        return f"{self.path}/_excluded_members"
+
+    def exclude_members(self, gids: list[str]) -> None:
+        """Keep these members, in any spelling, out of whatever is loaded into the store from now on."""
+        (self.spark.createDataFrame([(g,) for g in gids], "gid string").select(member_key("gid").alias("member"))
+         .coalesce(1).write.mode("append").parquet(self._excluded_path))
+
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        if not _exists(self.spark, self._excluded_path):
+            return rows
+        return without_members(rows, "gid", self.spark.read.schema("member string").parquet(self._excluded_path))
+
     def _record_load(self, complete: bool) -> None:
         hpath, fs = _hadoop_path(self.spark, f"{self.path}/_LOADED")
         marker = fs.create(hpath, True)
@@ -197,8 +245,15 @@ class FactStore:
         hpath, fs = _hadoop_path(self.spark, f"{staging}/_APPLIED")
         fs.create(hpath, True).close()
 
+    def _growth_path(self, staging: str) -> str:
+        """Bucket counts that come into force with a staging folder, written before it."""
+        return f"{self.path}/_growth/{staging.rsplit('/', 1)[-1]}"
+
     def _apply(self, staging: str) -> None:
         self._write(self.spark.read.schema(STORED).parquet(staging), self.table_path, dynamic=True)
+        if _exists(self.spark, self._growth_path(staging)):
+            (self.spark.read.schema(LAYOUT).parquet(self._growth_path(staging))
+             .write.mode("append").parquet(self.layout_path))
         if not self.exists():
             self._record_load(complete=True)
 
@@ -215,9 +270,9 @@ class FactStore:
         ``reduce`` is false (for input already keyed)."""
         for leftover in self._staging_dirs(applied=False):
             self._mark_applied(leftover)
-        rows = fact.select(*FACT_COLUMNS)
+        rows = self._admitted(fact.select(*FACT_COLUMNS))
         if self._buckets is None:
-            self._buckets = choose_buckets(self.spark, rows)
+            self._buckets = choose_buckets(self.spark, rows, self.partition_bytes)
         self._record_layout()
         self._record_load(complete=False)
         keyed = _with_partitions(latest_per_key(rows) if reduce else rows, self.buckets)
@@ -260,15 +315,38 @@ class FactStore:
         ``change`` must keep the keys, so that every row stays in its partition.
         """
         self.recover()
+        grown = self.grown_months()
         parts = {(r[MONTH], r[BUCKET])
-                 for r in _with_partitions(changed, self.buckets).select(MONTH, BUCKET).distinct().collect()}
+                 for r in _with_partitions(changed, self.buckets, grown).select(MONTH, BUCKET).distinct().collect()}
         if parts:
             rows = change(self._stored().where(_partition_filter(parts)).select(*FACT_COLUMNS))
             staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-            self._write(_with_partitions(rows, self.buckets), staging, dynamic=False)
+            self._write(_with_partitions(rows, self.buckets, grown), staging, dynamic=False)
             self._apply(staging)
             _remove_own_dir(self.spark, staging)
 
+    def _outgrown(self, months: set[dt.date | None], incoming_path: str, grown: dict[str, int]) -> dict[str, int]:
+        """New bucket counts for those ``months`` whose partitions exceed twice their target size.
+
+        A new count is a multiple of the old one, so a stored partition splits into several and keeps a
+        part of its rows. One that would keep none could not be replaced: its month waits.
+        """
+        counts: dict[str, int] = {}
+        for month in months:
+            folder = _month_folder(month)
+            size = sum(_folder_bytes(self.spark, f"{root}/{MONTH}={folder}") for root in (self.table_path, incoming_path))
+            now = grown.get(folder, self.buckets)
+            if size > 2 * now * self.partition_bytes:
+                counts[folder] = now * 2 ** math.ceil(math.log2(size / (now * self.partition_bytes)))
+        stored = self._stored()
+        if counts and stored is not None:
+            rows = stored.where(_month_filter([m for m in months if _month_folder(m) in counts]))
+            kept = _with_partitions(rows, self.buckets, counts).select(MONTH, BUCKET)
+            left = rows.select(MONTH, BUCKET).distinct().exceptAll(kept.distinct())
+            for r in left.select(MONTH).distinct().collect():
+                del counts[_month_folder(r[MONTH])]
+        return counts
+
     def upsert(self, rows: DataFrame) -> list[dt.date | None]:
         """Merge ``rows`` (already gated) into the fact; returns the months touched.
 
@@ -279,19 +357,26 @@ class FactStore:
         self.recover()
         if not _exists(self.spark, self.layout_path):
             self._record_layout()
+        grown = self.grown_months()
         incoming_path = f"{self.path}/_incoming/{run}"
-        self._write(_with_partitions(rows, self.buckets), incoming_path, dynamic=False)
+        self._write(_with_partitions(self._admitted(rows), self.buckets, grown), incoming_path, dynamic=False)
         incoming = self.spark.read.schema(STORED).parquet(incoming_path)
         parts = _touched_partitions(incoming.inputFiles())
+        months = {m for m, _ in parts}
         if parts:
+            outgrown = self._outgrown(months, incoming_path, grown)
+            parts |= {(m, b) for m in months if _month_folder(m) in outgrown
+                      for b in range(grown.get(_month_folder(m), self.buckets))}
             stored = self._stored()
             candidates = incoming if stored is None else \
                 stored.where(_partition_filter(parts)).unionByName(incoming)
-            merged = _with_partitions(latest_per_key(candidates.select(*FACT_COLUMNS)), self.buckets)
+            merged = _with_partitions(latest_per_key(candidates.select(*FACT_COLUMNS)), self.buckets, grown | outgrown)
             staging = f"{self.path}/_staging/{run}"
+            if outgrown:
+                (self.spark.createDataFrame(list(outgrown.items()), LAYOUT)
+                 .coalesce(1).write.parquet(self._growth_path(staging)))
             self._write(merged, staging, dynamic=False)
             self._apply(staging)
             _remove_own_dir(self.spark, staging)
         _remove_own_dir(self.spark, incoming_path)
-        months = {m for m, _ in parts}
         return sorted(months, key=lambda m: (m is None, m or dt.date.min))

@@ -11,3 +11,5 @@ DEFAULT_CUT_OFF = dt.date(2025, 3, 31)
 DEFAULT_LAG_DAYS = 7
 # Monthly purchases from which a member id is reported as high volume.
 DEFAULT_MIN_TRANSACTIONS = 500
+# Members whose erasure was asked for.
+ERASED_MEMBERS = ("H0000000000000001", "H0000000000000003")

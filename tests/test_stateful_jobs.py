@@ -418,3 +418,56 @@ def test_batch_ingestion_keeps_its_gate_counts(spark, tmp_path):
     counts = {r.check_name: r for r in spark.read.parquet(str(tmp_path / "fact/_gate_counts")).collect()}
     assert set(counts) == {"valid_amount", "valid_gid"}
     assert all(0 < r.failed_rows < r.checked_rows for r in counts.values())
+
+
+def _month_of(spark, count, amount, arrived):
+    return fact_rows(spark, [(G, f"shop {i}", dt.date(2025, 1, 1 + i % 28), f"T{i}", amount + i, arrived)
+                             for i in range(count)])
+
+
+def test_a_growing_month_gets_more_buckets(spark, tmp_path):
+    root = str(tmp_path / "store")
+    FactStore(spark, root).upsert(_month_of(spark, 50, 0, B1).unionByName(
+        fact_rows(spark, [(G, "A", dt.date(2025, 2, 5), "F1", 20, B1)])))
+    february = files_of(tmp_path / "store/fact/transaction_month=2025-02-01")
+    FactStore(spark, root, partition_bytes=4000).upsert(_month_of(spark, 600, 100, B2))
+    grown = FactStore(spark, root).grown_months()
+    folders = {d.name for d in (tmp_path / "store/fact/transaction_month=2025-01-01").iterdir()}
+    assert grown.keys() == {"2025-01-01"} and len(folders) == grown["2025-01-01"] >= 2
+    assert files_of(tmp_path / "store/fact/transaction_month=2025-02-01") == february
+
+    before = files_of(tmp_path / "store/fact")
+    FactStore(spark, root).upsert(fact_rows(spark, [(G, "A", dt.date(2025, 1, 8), "T7", 1, B3)]))
+    after = files_of(tmp_path / "store/fact")
+    assert len({p.parent for p in after.keys() - before.keys()}) == 1          # one smaller partition
+    got = {r["transaction_id"]: r["transaction_amount"] for r in FactStore(spark, root).read().collect()}
+    assert FactStore(spark, root).read().count() == len(got) == 601
+    assert got == {f"T{i}": 100 + i for i in range(600)} | {"T7": 1, "F1": 20}
+
+
+def test_growth_survives_a_crash_during_the_copy(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "store")
+    FactStore(spark, root).upsert(_month_of(spark, 50, 0, B1))
+    original = FactStore._apply
+
+    def crash(self, staging):
+        raise RuntimeError("simulated driver crash during the copy")
+
+    monkeypatch.setattr(FactStore, "_apply", crash)
+    with pytest.raises(RuntimeError):
+        FactStore(spark, root, partition_bytes=4000).upsert(_month_of(spark, 600, 100, B2))
+    assert not FactStore(spark, root).grown_months()
+    monkeypatch.setattr(FactStore, "_apply", original)
+    FactStore(spark, root).upsert(_month_of(spark, 600, 1000, B3))
+    assert FactStore(spark, root).grown_months()["2025-01-01"] >= 2
+    assert sorted(r[0] for r in FactStore(spark, root).read().select("transaction_amount").collect()) == \
+        [1000 + i for i in range(600)]
+
+
+def test_a_month_waits_while_a_partition_could_not_be_replaced(spark, tmp_path):
+    root = str(tmp_path / "store")
+    row = fact_rows(spark, [(G, "A", None, "T1", 10, B1)])
+    FactStore(spark, root).upsert(row)
+    for _ in range(3):                     # one row fills one bucket only, at times not the first
+        FactStore(spark, root, partition_bytes=10).upsert(row)
+        assert FactStore(spark, root).read().count() == 1
