@@ -39,7 +39,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
             "future_dated_transactions", "rfm_quintile_scores", "rfm_kmeans_segments",
         ]),
         (history, ["relabel_fact_by_rule_history", "rule_change_impact", "transaction_version_history", "sales_as_published",
-                   "member_rfm_history", "member_cohort_value", "till_invoice_double_counts", "member_repurchase_model"]),
+                   "member_rfm_history", "member_cohort_value", "till_invoice_double_counts", "member_repurchase_model",
+                   "group_merchant_offers"]),
         (erasure, ["erase_members"]),
         (refresh, ["refresh_marts", "refresh_marts_incremental", "export_fact_by_month",
                    "materialize_table"]),

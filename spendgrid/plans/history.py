@@ -6,9 +6,12 @@ import datetime as dt
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendgrid.functions.rules import RuleBook
-from spendgrid.operators import member_history, repurchase, rule_history, value, versions
+from spendgrid.operators import member_history, offers, repurchase, rule_history, value, versions
+from spendgrid.labels import IN_GROUP
+from spendgrid.operators.merchants import merchant_dimension
 from spendgrid.operators.overrides import SAME_BATCH
 from spendgrid.operators.rule_history import RuleHistory
 from spendgrid.plans import expected_sql
@@ -104,3 +107,17 @@ def member_repurchase_model(spark: SparkSession, source_dir: str, cut_off: dt.da
     path = model_path or work_dir(spark, "repurchase-model")
     repurchase.fit_repurchase(fact, cut_off).write().overwrite().save(path)
     return repurchase.repurchase_estimates(fact, cut_off, PipelineModel.load(path))
+
+
+def group_merchant_offers(spark: SparkSession, source_dir: str, cut_off: dt.date = DEFAULT_CUT_OFF,
+                          model_path: str | None = None) -> DataFrame:
+    """How likely every member is to try each of the group's merchants within 90 days of ``cut_off``,
+    beside what happened. The model is learned from earlier quarters and saved."""
+    sources = Sources(spark, source_dir)
+    of_group = merchant_dimension(sources.rules).where(F.col("affiliation_type") == IN_GROUP)
+    merchants = sorted(r["name"] for r in of_group.select("name").collect())
+    if not merchants:
+        return spark.createDataFrame([], "gid string, merchant_name string, score double, bought boolean")
+    path = model_path or work_dir(spark, "offer-model")
+    offers.fit_offers(sources.fact, merchants, cut_off).write().overwrite().save(path)
+    return offers.merchant_offers(sources.fact, merchants, cut_off, PipelineModel.load(path))
