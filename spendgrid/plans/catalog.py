@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendgrid.plans import activity_reports, erasure, feeds, history, ingest, member_reports, refresh
+from spendgrid.plans import activity_reports, erasure, feeds, history, ingest, member_ids, member_reports, refresh
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: getattr(module, name)
@@ -42,6 +42,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
                    "member_rfm_history", "member_cohort_value", "till_invoice_double_counts", "member_repurchase_model",
                    "group_merchant_offers"]),
         (erasure, ["erase_members"]),
+        (member_ids, ["resolve_member_ids"]),
         (refresh, ["refresh_marts", "refresh_marts_incremental", "export_fact_by_month",
                    "materialize_table"]),
     )
