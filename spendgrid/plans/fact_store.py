@@ -5,13 +5,16 @@ the keys of a batch. The fact is partitioned by transaction month and by a hash
 key ``(gid, transaction_id, transaction_date)``. The date is part of the key, so a key never
 moves between partitions, and each partition can be recomputed on its own:
 
-1. the incoming rows are written once, partitioned the same way; their partition folders
-   name the touched (month, bucket) pairs, bounded by months x buckets;
+1. the incoming rows are written once, with their month and bucket; these name the touched
+   (month, bucket) pairs, bounded by months x buckets;
 2. the stored rows of those partitions are read with partition pruning, united with the new
    rows and reduced to the latest version per key;
 3. the result is written to a staging folder, then copied over the touched partitions with
    dynamic partition overwrite, so no job reads the path it is writing.
 
+Only step 2 shuffles, and only once: it deals rows out by partition and a slice of the keys, which
+serves both the reduction and the files. The copy keeps the files of the staging folder together.
+
 A daily batch touches all buckets of the current months but only a few buckets of the old
 months its late rows fall into, so late data costs a fraction of a month, not a month.
 Every step is deterministic, so re-running a batch after a failure gives the same fact.
@@ -48,6 +51,8 @@ MONTH = "transaction_month"
 BUCKET = "key_bucket"
 # Target size of one (month, bucket) partition of input data.
 TARGET_PARTITION_BYTES = 1024 * 1024 * 1024
+# Tasks that share the rows of one partition when it is written.
+SLICES = 8
 FACT_WITH_MONTH = T.StructType(FACT.fields + [T.StructField(MONTH, T.DateType(), True)])
 STORED = T.StructType(FACT_WITH_MONTH.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -73,6 +78,16 @@ def _with_partitions(df: DataFrame, buckets: int, grown: dict[str, int] | None =
     return _with_month(df).withColumn(BUCKET, F.pmod(F.xxhash64(*FACT_KEY), count).cast("int"))
 
 
+def _latest_by_partition(rows: DataFrame, buckets: int, grown: dict[str, int] | None = None) -> DataFrame:
+    """The latest row per key with its month and bucket, each partition dealt out to up to ``SLICES`` tasks.
+
+    All versions of a key meet in one task, which sorts them on disk if they are many.
+    """
+    placed = _with_partitions(rows, buckets, grown).withColumn("_slice", F.pmod(F.hash(*FACT_KEY), F.lit(SLICES)))
+    dealt = placed.repartition(MONTH, BUCKET, "_slice")
+    return latest_per_key(dealt, [MONTH, BUCKET, "_slice", *FACT_KEY]).drop("_slice")
+
+
 def _month_filter(months: list[dt.date | None]) -> Column:
     known = [m for m in months if m is not None]
     cond = F.col(MONTH).isin(*known) if known else F.lit(False)
@@ -221,9 +236,12 @@ class FactStore:
             marker.write(1)
         marker.close()
 
-    def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
-        """Write the partitions, each from one task or, where it is large, from several."""
-        (df.hint("rebalance", MONTH, BUCKET).write.mode("overwrite")
+    def _write(self, df: DataFrame, path: str, dynamic: bool, dealt: bool = False) -> None:
+        """Write the partitions, each from one task or, where it is large, from several.
+
+        ``dealt`` tells that the rows of a partition are in few tasks already.
+        """
+        ((df if dealt else df.hint("rebalance", MONTH, BUCKET)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
          .partitionBy(MONTH, BUCKET).parquet(path))
 
@@ -250,7 +268,7 @@ class FactStore:
         return f"{self.path}/_growth/{staging.rsplit('/', 1)[-1]}"
 
     def _apply(self, staging: str) -> None:
-        self._write(self.spark.read.schema(STORED).parquet(staging), self.table_path, dynamic=True)
+        self._write(self.spark.read.schema(STORED).parquet(staging), self.table_path, dynamic=True, dealt=True)
         if _exists(self.spark, self._growth_path(staging)):
             (self.spark.read.schema(LAYOUT).parquet(self._growth_path(staging))
              .write.mode("append").parquet(self.layout_path))
@@ -275,8 +293,8 @@ class FactStore:
             self._buckets = choose_buckets(self.spark, rows, self.partition_bytes)
         self._record_layout()
         self._record_load(complete=False)
-        keyed = _with_partitions(latest_per_key(rows) if reduce else rows, self.buckets)
-        self._write(keyed, self.table_path, dynamic=False)
+        keyed = _latest_by_partition(rows, self.buckets) if reduce else _with_partitions(rows, self.buckets)
+        self._write(keyed, self.table_path, dynamic=False, dealt=reduce)
         self._record_load(complete=True)
 
     def _stored(self) -> DataFrame | None:
@@ -325,16 +343,18 @@ class FactStore:
             self._apply(staging)
             _remove_own_dir(self.spark, staging)
 
-    def _outgrown(self, months: set[dt.date | None], incoming_path: str, grown: dict[str, int]) -> dict[str, int]:
+    def _outgrown(self, months: dict[dt.date | None, float], grown: dict[str, int]) -> dict[str, int]:
         """New bucket counts for those ``months`` whose partitions exceed twice their target size.
 
+        ``months`` has the bytes of incoming rows by month.
+
         A new count is a multiple of the old one, so a stored partition splits into several and keeps a
         part of its rows. One that would keep none could not be replaced: its month waits.
         """
         counts: dict[str, int] = {}
-        for month in months:
+        for month, incoming_bytes in months.items():
             folder = _month_folder(month)
-            size = sum(_folder_bytes(self.spark, f"{root}/{MONTH}={folder}") for root in (self.table_path, incoming_path))
+            size = incoming_bytes + _folder_bytes(self.spark, f"{self.table_path}/{MONTH}={folder}")
             now = grown.get(folder, self.buckets)
             if size > 2 * now * self.partition_bytes:
                 counts[folder] = now * 2 ** math.ceil(math.log2(size / (now * self.partition_bytes)))
@@ -350,8 +370,8 @@ class FactStore:
     def upsert(self, rows: DataFrame) -> list[dt.date | None]:
         """Merge ``rows`` (already gated) into the fact; returns the months touched.
 
-        The incoming rows are written once to a partitioned staging folder, so the feeds are
-        read and transformed in a single pass, and the merge reads them back.
+        The incoming rows are written once to a folder of their own, so the feeds are read and
+        transformed in a single pass, and the merge reads them back.
         """
         run = uuid.uuid4().hex
         self.recover()
@@ -359,23 +379,27 @@ class FactStore:
             self._record_layout()
         grown = self.grown_months()
         incoming_path = f"{self.path}/_incoming/{run}"
-        self._write(_with_partitions(self._admitted(rows), self.buckets, grown), incoming_path, dynamic=False)
+        _with_partitions(self._admitted(rows), self.buckets, grown).write.parquet(incoming_path)
         incoming = self.spark.read.schema(STORED).parquet(incoming_path)
-        parts = _touched_partitions(incoming.inputFiles())
-        months = {m for m, _ in parts}
+        counts = incoming.groupBy(MONTH, BUCKET).agg(F.count("*").alias("n")).collect()
+        parts = {(r[MONTH], r[BUCKET]) for r in counts}
+        row_bytes = _folder_bytes(self.spark, incoming_path) / max(1, sum(r["n"] for r in counts))
+        months: dict[dt.date | None, float] = defaultdict(float)
+        for r in counts:
+            months[r[MONTH]] += r["n"] * row_bytes
         if parts:
-            outgrown = self._outgrown(months, incoming_path, grown)
+            outgrown = self._outgrown(months, grown)
             parts |= {(m, b) for m in months if _month_folder(m) in outgrown
                       for b in range(grown.get(_month_folder(m), self.buckets))}
             stored = self._stored()
             candidates = incoming if stored is None else \
                 stored.where(_partition_filter(parts)).unionByName(incoming)
-            merged = _with_partitions(latest_per_key(candidates.select(*FACT_COLUMNS)), self.buckets, grown | outgrown)
+            merged = _latest_by_partition(candidates, self.buckets, grown | outgrown)
             staging = f"{self.path}/_staging/{run}"
             if outgrown:
                 (self.spark.createDataFrame(list(outgrown.items()), LAYOUT)
                  .coalesce(1).write.parquet(self._growth_path(staging)))
-            self._write(merged, staging, dynamic=False)
+            self._write(merged, staging, dynamic=False, dealt=True)
             self._apply(staging)
             _remove_own_dir(self.spark, staging)
         _remove_own_dir(self.spark, incoming_path)

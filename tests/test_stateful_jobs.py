@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spendgrid.plans import marts
@@ -471,3 +472,18 @@ def test_a_month_waits_while_a_partition_could_not_be_replaced(spark, tmp_path):
     for _ in range(3):                     # one row fills one bucket only, at times not the first
         FactStore(spark, root, partition_bytes=10).upsert(row)
         assert FactStore(spark, root).read().count() == 1
+
+
+def test_a_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
+    store = FactStore(spark, str(tmp_path / "store"))
+    store.upsert(_month_of(spark, 50, 0, B1))
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    store.upsert(_month_of(spark, 60, 100, B2))
+    assert sum(plan.count("Exchange hashpartitioning") for plan in plans) == 1
+    assert sorted(r[0] for r in store.read().select("transaction_amount").collect()) == [100 + i for i in range(60)]
