@@ -5,11 +5,11 @@ invoice stream is labelled by the rule book and the merchant dimension (a stream
 broadcast join). In ``foreachBatch`` each micro-batch is
 written once, so that its rows are labelled once for counting and merging, and then
 
-1. applies the in-group override with same-batch scope: an invoice row is in-group when the
+1. passes the quality gate;
+2. applies the in-group override with same-batch scope: an invoice row is in-group when the
    listing table holds its number, line 001 and the same arrival time. The listing folder is
    listed once per run, like the feed streams under the ``availableNow`` trigger, so a run
    sees the listings and feed files that had landed when it started;
-2. passes the quality gate;
 3. upserts into the month-partitioned fact (only touched months are rewritten).
 
 Rows and failures per check are counted by arrival time and stored under
@@ -33,7 +33,7 @@ from spendgrid.functions.rules import RuleBook
 from spendgrid.labels import IN_GROUP, TillLabels
 from spendgrid.operators.conform import FEED, INVOICE_FEED, conform_invoices, conform_till
 from spendgrid.operators.merchants import label_invoices, merchant_dimension
-from spendgrid.operators.overrides import flag_listed, same_batch_keys
+from spendgrid.operators.overrides import apply_override, same_batch_keys
 from spendgrid.operators.quality import default_checks, failures_by_arrival, gate
 from spendgrid.plans.fact_store import FactStore, _remove_own_dir
 from spendgrid.sources.schemas import FACT_COLUMNS, GROUP_LINES, INVOICES, TILL
@@ -74,13 +74,15 @@ def conform_streams(till: DataFrame, invoices: DataFrame, rules: DataFrame, labe
 
 
 def apply_batch_overrides(batch: DataFrame, lines: DataFrame) -> DataFrame:
-    """Same-batch in-group override of the invoice rows of one micro-batch."""
-    flagged = flag_listed(batch, same_batch_keys(lines),
-                          {"transaction_id": "invoice_number", "_ingest_dt": "_ingest_dt"})
-    hit = F.col("_listed") & (F.col(FEED) == F.lit(INVOICE_FEED))
-    return flagged.withColumn(
-        "affiliation_type", F.when(hit, F.lit(IN_GROUP)).otherwise(F.col("affiliation_type"))
-    ).drop("_listed")
+    """Same-batch in-group override of the invoice rows of one micro-batch.
+
+    Rows that a listing can't change, those of the till and those in-group already, take no part in
+    the join.
+    """
+    open_ = F.col(FEED).eqNullSafe(F.lit(INVOICE_FEED)) & ~F.col("affiliation_type").eqNullSafe(F.lit(IN_GROUP))
+    overridden = apply_override(batch.where(open_), same_batch_keys(lines),
+                                {"transaction_id": "invoice_number", "_ingest_dt": "_ingest_dt"})
+    return overridden.unionByName(batch.where(~open_))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lines: DataFrame,
@@ -95,7 +97,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lines: D
     # Listings match invoices of their own arrival time only, so older ones need not be read.
     current = lines.where(F.col("_ingest_dt").between(
         F.timestamp_micros(F.lit(arrivals["first"]).cast("long")), F.timestamp_micros(F.lit(arrivals["last"]).cast("long"))))
-    store.upsert(gate(apply_batch_overrides(batch, current)).select(*FACT_COLUMNS))
+    store.upsert(apply_batch_overrides(gate(batch), current).select(*FACT_COLUMNS))
     _remove_own_dir(spark, conformed_dir)
 
 

@@ -12,7 +12,7 @@ from spendgrid.plans import marts
 from spendgrid.plans.fact_store import FactStore, _with_partitions
 from spendgrid.plans.refresh import export_months
 from spendgrid.sources.schemas import FACT, GROUP_LINES, INVOICES, RULES, TILL
-from spendgrid.streaming.incremental import Landing, gate_metrics, incremental_ingest
+from spendgrid.streaming.incremental import Landing, apply_batch_overrides, gate_metrics, incremental_ingest
 
 from tests.conftest import spark_rows
 
@@ -487,3 +487,15 @@ def test_a_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
     store.upsert(_month_of(spark, 60, 100, B2))
     assert sum(plan.count("Exchange hashpartitioning") for plan in plans) == 1
     assert sorted(r[0] for r in store.read().select("transaction_amount").collect()) == [100 + i for i in range(60)]
+
+
+def test_only_rows_that_a_listing_may_change_are_joined(spark):
+    rows = [("invoice", "集團外", "A1", B1), ("invoice", "集團外", "A1", B2), ("invoice", "集團內", "A2", B1),
+            ("invoice", None, "A1", B1), ("till", "集團外", "A1", B1), ("invoice", "集團外", None, B1)]
+    batch = spark.createDataFrame(rows, "feed string, affiliation_type string, transaction_id string, _ingest_dt timestamp")
+    lines = spark.createDataFrame([("A1", "001", "x", 1, B1)] * 2 + [("A2", "002", "x", 1, B1)], GROUP_LINES)
+    out = apply_batch_overrides(batch, lines)
+    changed = {rows[0]: "集團內", rows[3]: "集團內"}
+    assert sorted(map(str, map(tuple, out.collect()))) == sorted(str((r[0], changed.get(r, r[1]), *r[2:])) for r in rows)
+    joined = out._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1].split("LogicalRDD")[0]
+    assert "<=> invoice" in joined and "<=> 集團內" in joined
