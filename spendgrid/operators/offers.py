@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.operators.rfm import as_date
+from spendgrid.session import without_summary
 
 HABITS = ["_recency", "_purchases", "_spend", "_tried_count"]
 
@@ -62,7 +63,8 @@ def fit_offers(fact: DataFrame, merchants: list[str], cut_off: dt.date, quarters
         VectorAssembler(inputCols=HABITS + [f"_at_{i}" for i in range(len(merchants))], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True),
         LogisticRegression(featuresCol="_scaled", labelCol="_label", probabilityCol="_probability", regParam=0.001)])
-    return model.fit(_with_merchant(examples, merchants).withColumn("_label", F.col("bought").cast("double")))
+    fitted = model.fit(_with_merchant(examples, merchants).withColumn("_label", F.col("bought").cast("double")))
+    return without_summary(known.sparkSession, fitted)
 
 
 def merchant_offers(fact: DataFrame, merchants: list[str], cut_off: dt.date, model: PipelineModel,

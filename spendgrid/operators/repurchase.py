@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.operators.rfm import as_date
+from spendgrid.session import without_summary
 
 FEATURES = ["_recency", "_log_recency", "_log_frequency", "_log_monetary"]
 
@@ -55,7 +56,8 @@ def fit_repurchase(fact: DataFrame, cut_off: dt.date, quarters: int = 2, horizon
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True),
         LogisticRegression(featuresCol="_scaled", labelCol="_label", probabilityCol="_probability", regParam=0.001)])
-    return model.fit(_with_features(examples).withColumn("_label", F.col("bought_again").cast("double")))
+    fitted = model.fit(_with_features(examples).withColumn("_label", F.col("bought_again").cast("double")))
+    return without_summary(known.sparkSession, fitted)
 
 
 def repurchase_estimates(fact: DataFrame, cut_off: dt.date, model: PipelineModel, horizon: int = 90) -> DataFrame:

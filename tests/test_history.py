@@ -5,6 +5,7 @@ import random
 import uuid
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from spendgrid.functions.rules import MerchantRule, RuleBook
@@ -122,6 +123,15 @@ def test_estimates_do_not_know_the_future(spark):
     assert {round(r.probability, 6) for r in repurchase.repurchase_estimates(past, cut_off, nothing).collect()} == {0.5}
 
 
+def test_estimates_in_a_session_that_observed_metrics(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    past = facts(spark, row(date=D(2025, 3, 1)))
+    model = repurchase.fit_repurchase(past.where("false"), D(2025, 3, 31))
+    assert repurchase.repurchase_estimates(past, D(2025, 3, 31), model).first().probability == pytest.approx(0.5)
+
+
 def test_months_of_two_facts(spark):
     live = facts(spark, row(), row(ident="gone"), row(ident=None, date=None, amount=1))
     new = facts(spark, row(amount=12), row(ident=None, date=None, amount=1), row(ident="new", date=D(2025, 5, 2)))
