@@ -45,6 +45,7 @@ from pyspark.sql import types as T
 from spendgrid.functions.columns import member_key, month_start
 from spendgrid.operators.erasure import without_members
 from spendgrid.operators.upsert import latest_per_key
+from spendgrid.session import COMPRESSION
 from spendgrid.sources.schemas import FACT, FACT_COLUMNS, FACT_KEY
 
 MONTH = "transaction_month"
@@ -243,7 +244,7 @@ class FactStore:
         """
         ((df if dealt else df.hint("rebalance", MONTH, BUCKET)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-         .partitionBy(MONTH, BUCKET).parquet(path))
+         .partitionBy(MONTH, BUCKET).parquet(path, compression=COMPRESSION))
 
     def _staging_dirs(self, applied: bool) -> list[str]:
         """Committed staging folders, oldest first; with ``applied`` false only unapplied ones."""
@@ -379,7 +380,7 @@ class FactStore:
             self._record_layout()
         grown = self.grown_months()
         incoming_path = f"{self.path}/_incoming/{run}"
-        _with_partitions(self._admitted(rows), self.buckets, grown).write.parquet(incoming_path)
+        _with_partitions(self._admitted(rows), self.buckets, grown).write.parquet(incoming_path, compression=COMPRESSION)
         incoming = self.spark.read.schema(STORED).parquet(incoming_path)
         counts = incoming.groupBy(MONTH, BUCKET).agg(F.count("*").alias("n")).collect()
         parts = {(r[MONTH], r[BUCKET]) for r in counts}

@@ -36,6 +36,7 @@ from spendgrid.operators.merchants import label_invoices, merchant_dimension
 from spendgrid.operators.overrides import apply_override, same_batch_keys
 from spendgrid.operators.quality import default_checks, failures_by_arrival, gate
 from spendgrid.plans.fact_store import FactStore, _remove_own_dir
+from spendgrid.session import COMPRESSION
 from spendgrid.sources.schemas import FACT_COLUMNS, GROUP_LINES, INVOICES, TILL
 
 GATE_COUNTS = "_ingest_dt timestamp, check_name string, checked_rows bigint, failed_rows bigint"
@@ -88,7 +89,7 @@ def apply_batch_overrides(batch: DataFrame, lines: DataFrame) -> DataFrame:
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lines: DataFrame,
                   store: FactStore, metrics_dir: str) -> None:
     conformed_dir = f"{store.path}/_conformed/{uuid.uuid4().hex}"
-    batch.write.parquet(conformed_dir)
+    batch.write.parquet(conformed_dir, compression=COMPRESSION)
     batch = spark.read.schema(batch.schema).parquet(conformed_dir)
     counts_dir = f"{metrics_dir.rstrip('/')}/batch_id={batch_id}"
     failures_by_arrival(batch).coalesce(1).write.mode("overwrite").parquet(counts_dir)

@@ -489,6 +489,18 @@ def test_a_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
     assert sorted(r[0] for r in store.read().select("transaction_amount").collect()) == [100 + i for i in range(60)]
 
 
+def _codecs(folder):
+    return {f.suffixes[-2] for f in folder.rglob("*.parquet") if f.is_file()}
+
+
+def test_the_fact_and_its_working_folders_are_packed_tightly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spendgrid.plans.fact_store._remove_own_dir", lambda *_: None)
+    store = FactStore(spark, str(tmp_path))
+    store.initialize(_month_of(spark, 50, 0, B1))
+    store.upsert(_month_of(spark, 60, 100, B2))
+    assert [_codecs(tmp_path / f) for f in ("fact", "_incoming", "_staging")] == [{".zstd"}] * 3
+
+
 def test_only_rows_that_a_listing_may_change_are_joined(spark):
     rows = [("invoice", "集團外", "A1", B1), ("invoice", "集團外", "A1", B2), ("invoice", "集團內", "A2", B1),
             ("invoice", None, "A1", B1), ("till", "集團外", "A1", B1), ("invoice", "集團外", None, B1)]
