@@ -39,6 +39,7 @@ from spendgrid.operators.rfm import (
 )
 from spendgrid.operators.stats import MEDIAN_ACCURACY, metric_stats, truncated_mean
 from spendgrid.plans.fact_store import _exists, _month_filter, _remove_own_dir
+from spendgrid.session import COMPRESSION
 from spendgrid.sources.schemas import FACT, FACT_COLUMNS
 
 METRIC_TYPES = {"recency": T.IntegerType(), "frequency": T.LongType(), "monetary": T.LongType()}
@@ -104,7 +105,7 @@ class MartStore:
             df = df.repartition(MONTH)
         (df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-         .partitionBy(MONTH).parquet(self.path(name)))
+         .partitionBy(MONTH).parquet(self.path(name), compression=COMPRESSION))
         return int(obs.get["n"])
 
 

@@ -501,6 +501,11 @@ def test_the_fact_and_its_working_folders_are_packed_tightly(spark, tmp_path, mo
     assert [_codecs(tmp_path / f) for f in ("fact", "_incoming", "_staging")] == [{".zstd"}] * 3
 
 
+def test_marts_are_packed_tightly(spark, tmp_path):
+    marts.refresh_marts(spark, _month_of(spark, 50, 0, B1), str(tmp_path), AS_OF, RUN_TS)
+    assert all(_codecs(tmp_path / name) == {".zstd"} for name in marts.MART_TABLES + marts.ACTIVITY_TABLES)
+
+
 def test_only_rows_that_a_listing_may_change_are_joined(spark):
     rows = [("invoice", "集團外", "A1", B1), ("invoice", "集團外", "A1", B2), ("invoice", "集團內", "A2", B1),
             ("invoice", None, "A1", B1), ("till", "集團外", "A1", B1), ("invoice", "集團外", None, B1)]
