@@ -76,6 +76,17 @@ def test_positions_follow_the_schedule(spark):
         assert early[source] / target == pytest.approx(0.5 - slope / 4, abs=0.02)
 
 
+def test_progress_is_the_share_of_all_words_seen(spark):
+    """Sources that are drawn faster at first outweigh the others here, so time lags behind."""
+    _, df = documents(spark)
+    ordered = mixing.in_training_order(mixing.curriculum(df)).collect()
+    total, seen = sum(r["size"] or 0 for r in ordered), 0
+    for r in ordered:
+        assert r.progress == pytest.approx(seen / total, abs=0.003)
+        seen += r["size"] or 0
+    assert sum((r["size"] or 0) for r in ordered if r.position < 0.5) / total > 0.55
+
+
 def test_no_documents(spark):
     _, df = documents(spark)
     assert mixing.in_training_order(mixing.curriculum(df.where("false"))).count() == 0
